@@ -24,6 +24,14 @@ def _bucket(order: str, width: int) -> Column:
     return F.floor(F.col(order) / F.lit(width)).cast("long")
 
 
+def _join_on_keys(rows: DataFrame, pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Attach per-(key, bucket) values to rows; NULL keys match NULL keys (they form one group)."""
+    r, p = rows.alias("_r"), pieces.alias("_p")
+    cond = [F.col(f"_r.{k}").eqNullSafe(F.col(f"_p.{k}")) for k in keys] + [F.col("_r._bkt") == F.col("_p._bkt")]
+    extra = [F.col(f"_p.{c}") for c in pieces.columns if c not in keys and c != "_bkt"]
+    return r.join(p, cond, "inner").select("_r.*", *extra)
+
+
 def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, Column],
                  inclusive: bool = False, width: int = BUCKET_WIDTH) -> DataFrame:
     """Add, for each output name, the sum of its value over earlier rows of the same key.
@@ -44,7 +52,7 @@ def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, C
     w_bucket = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bkt", *[
         F.coalesce(F.sum(f"_t_{n}").over(w_bucket), F.lit(0)).alias(f"_o_{n}") for n in names])
-    out = local.join(offsets, on=[*keys, "_bkt"], how="inner")
+    out = _join_on_keys(local, offsets, keys)
     for n in names:
         out = out.withColumn(n, F.col(f"_l_{n}") + F.col(f"_o_{n}"))
     drop = ["_bkt"] + [f"_{p}_{n}" for n in names for p in ("v", "l", "o")]
@@ -60,7 +68,7 @@ def running_min(df: DataFrame, keys: list[str], order: str, value: str, out: str
     totals = base.groupBy(*keys, "_bkt").agg(F.min(value).alias("_tm"))
     w_bucket = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bkt", F.min("_tm").over(w_bucket).alias("_om"))
-    return (local.join(offsets, on=[*keys, "_bkt"], how="inner")
+    return (_join_on_keys(local, offsets, keys)
             .withColumn(out, F.least(F.col("_lm"), F.col("_om")))
             .drop("_bkt", "_lm", "_om"))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.functions.settings import resolve_settings as _resolve_settings
+from lendspark.operators import circulation as C
 from lendspark.operators import reports as R
 from lendspark.operators import views as V
 from lendspark.sources.tables import Tables
@@ -133,3 +134,61 @@ def loan_action_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def report_labels(spark: SparkSession, root: str) -> DataFrame:
     return R.report_labels(_t(spark, root))
+
+
+# Circulation ---------------------------------------------------------------------------------
+
+def late_fine(spark: SparkSession, root: str) -> DataFrame:
+    return C.late_fines(_t(spark, root))
+
+
+def active_loan_count(spark: SparkSession, root: str) -> DataFrame:
+    return C.active_loan_count(_t(spark, root))
+
+
+def book_is_available(spark: SparkSession, root: str) -> DataFrame:
+    return C.book_is_available(_t(spark, root))
+
+
+def dedupe_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root).ledger
+
+
+def flag_overdue(spark: SparkSession, root: str) -> DataFrame:
+    return C.flag_overdue_report(_t(spark, root))
+
+
+def reconcile_stock(spark: SparkSession, root: str) -> DataFrame:
+    return C.reconcile_stock(_t(spark, root))
+
+
+def guard_loan_inserts(spark: SparkSession, root: str) -> DataFrame:
+    return C.guard_loan_inserts(_t(spark, root))
+
+
+def stock_after_issues(spark: SparkSession, root: str) -> DataFrame:
+    return C.stock_after_issues(_t(spark, root))
+
+
+def stock_after_returns(spark: SparkSession, root: str) -> DataFrame:
+    return C.stock_after_returns(_t(spark, root))
+
+
+def backfill_returns(spark: SparkSession, root: str) -> DataFrame:
+    return C.backfill_returns(_t(spark, root))
+
+
+def settle_fines(spark: SparkSession, root: str) -> DataFrame:
+    return C.settle_fines(_t(spark, root))
+
+
+def issue_books(spark: SparkSession, root: str) -> DataFrame:
+    return C.issue_books(_t(spark, root)).outcomes
+
+
+def return_books(spark: SparkSession, root: str) -> DataFrame:
+    return C.return_books(_t(spark, root)).outcomes
+
+
+def pay_fines(spark: SparkSession, root: str) -> DataFrame:
+    return C.pay_fines(_t(spark, root)).outcomes
