@@ -34,3 +34,16 @@ def is_open(status: Column) -> Column:
 
 def past_due(due: Column, as_of) -> Column:
     return due < F.lit(as_date(as_of))
+
+
+def utc_wall(ts: Column) -> Column:
+    """A zoned timestamp as its UTC wall-clock time (timestamp_ntz), whatever the session time zone."""
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    tz = spark.conf.get("spark.sql.session.timeZone") if spark is not None else "UTC"
+    return F.convert_timezone(F.lit(tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a zoned timestamp."""
+    return F.to_date(utc_wall(ts))

@@ -59,11 +59,15 @@ def running_sums(df: DataFrame, keys: list[str], order: str, values: dict[str, C
     return out.drop(*drop)
 
 
-def running_min(df: DataFrame, keys: list[str], order: str, value: str, out: str,
+def running_min(df: DataFrame, keys: list[str], order: str, value: str, out: str, inclusive: bool = True,
                 width: int = BUCKET_WIDTH) -> DataFrame:
-    """Per-key running minimum of ``value`` up to and including each row, in ``order`` order."""
+    """Per-key running minimum of ``value`` over earlier rows (and the row itself when inclusive).
+
+    NULL values are skipped; the result is NULL when no earlier row has a value.
+    """
+    end = 0 if inclusive else -1
     base = df.withColumn("_bkt", _bucket(order, width))
-    w_local = Window.partitionBy(*keys, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w_local = Window.partitionBy(*keys, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
     local = base.withColumn("_lm", F.min(value).over(w_local))
     totals = base.groupBy(*keys, "_bkt").agg(F.min(value).alias("_tm"))
     w_bucket = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
@@ -73,6 +77,27 @@ def running_min(df: DataFrame, keys: list[str], order: str, value: str, out: str
             .drop("_bkt", "_lm", "_om"))
 
 
+def last_before(df: DataFrame, keys: list[str], order: str, value: Column, present: Column, out: str,
+                inclusive: bool = False, width: int = BUCKET_WIDTH) -> DataFrame:
+    """Per key, the ``value`` of the latest earlier row where ``present`` holds (NULL when none).
+
+    The value is carried in a struct so that a present NULL value is told apart from "no such row";
+    the output column is that struct's single field ``v``.
+    """
+    end = 0 if inclusive else -1
+    base = (df.withColumn("_bkt", _bucket(order, width))
+            .withColumn("_pv", F.when(present, F.struct(value.alias("v")))))
+    w_local = Window.partitionBy(*keys, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    local = base.withColumn("_lv", F.last("_pv", ignorenulls=True).over(w_local))
+    totals = base.groupBy(*keys, "_bkt").agg(F.max_by("_pv", F.when(F.col("_pv").isNotNull(), F.col(order))).alias("_tv"))
+    w_bucket = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bkt", F.last("_tv", ignorenulls=True).over(w_bucket).alias("_ov"))
+    return (_join_on_keys(local, offsets, keys)
+            .withColumn(out, F.coalesce(F.col("_lv"), F.col("_ov")).getField("v"))
+            .withColumn(f"{out}_found", F.coalesce(F.col("_lv"), F.col("_ov")).isNotNull())
+            .drop("_bkt", "_pv", "_lv", "_ov"))
+
+
 def row_ranks(df: DataFrame, keys: list[str], order: str, out: str, width: int = BUCKET_WIDTH) -> DataFrame:
     """1-based rank of each row within its key in ``order`` order (``order`` unique within a key)."""
     return running_sums(df, keys, order, {out: F.lit(1)}, inclusive=True, width=width)

@@ -24,7 +24,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.functions.rules import MONEY, TOTAL, as_date, is_open, late_fine
+from lendspark.functions.rules import MONEY, TOTAL, as_date, is_open, late_fine, utc_date
 from lendspark.functions.sequence import assign_ids, row_ranks, running_sums
 from lendspark.functions.settings import Policy, policy_of
 from lendspark.functions.text import norm_enum
@@ -140,7 +140,7 @@ def first_return_records(t: Tables) -> DataFrame:
     """For each loan named by return requests: the earliest request's date (UTC) and admin."""
     req = t.requests.filter((F.col("route") == "return") & F.col("issue_id").isNotNull())
     first = req.groupBy("issue_id").agg(F.min_by(F.struct("received_at", "admin_id"), F.col("seq")).alias("r"))
-    return first.select("issue_id", F.to_date(F.col("r.received_at")).alias("return_date"),
+    return first.select("issue_id", utc_date(F.col("r.received_at")).alias("return_date"),
                         F.col("r.admin_id").alias("admin_id"))
 
 

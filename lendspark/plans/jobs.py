@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.functions.settings import resolve_settings as _resolve_settings
+from lendspark.operators import audit as A
 from lendspark.operators import circulation as C
+from lendspark.operators import integrity as G
+from lendspark.operators import masterdata as M
+from lendspark.operators import requests as Q
+from lendspark.operators import sessions as H
 from lendspark.operators import reports as R
 from lendspark.operators import views as V
 from lendspark.sources.tables import Tables
@@ -192,3 +197,117 @@ def return_books(spark: SparkSession, root: str) -> DataFrame:
 
 def pay_fines(spark: SparkSession, root: str) -> DataFrame:
     return C.pay_fines(_t(spark, root)).outcomes
+
+
+# Master data -------------------------------------------------------------------------------
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    return M.new_book_ids(_t(spark, root))
+
+
+def check_isbns(spark: SparkSession, root: str) -> DataFrame:
+    return M.check_isbns(_t(spark, root).books)
+
+
+def assign_codes(spark: SparkSession, root: str) -> DataFrame:
+    return M.assign_codes(_t(spark, root).students)
+
+
+def add_lookups(spark: SparkSession, root: str) -> DataFrame:
+    return M.add_lookups(_t(spark, root)).outcomes
+
+
+def add_books(spark: SparkSession, root: str) -> DataFrame:
+    return M.add_books(_t(spark, root)).outcomes
+
+
+def patch_books(spark: SparkSession, root: str) -> DataFrame:
+    return M.patch_books(_t(spark, root)).patched
+
+
+def resize_stock(spark: SparkSession, root: str) -> DataFrame:
+    return M.resize_stock(_t(spark, root)).per_book
+
+
+def replace_book_authors(spark: SparkSession, root: str) -> DataFrame:
+    return M.replace_book_authors(_t(spark, root)).per_book
+
+
+def retire_books(spark: SparkSession, root: str) -> DataFrame:
+    return M.retire_books(_t(spark, root)).outcomes
+
+
+def retire_students(spark: SparkSession, root: str) -> DataFrame:
+    return M.retire_students(_t(spark, root)).outcomes
+
+
+def add_students(spark: SparkSession, root: str) -> DataFrame:
+    return M.add_students(_t(spark, root)).outcomes
+
+
+def patch_students(spark: SparkSession, root: str) -> DataFrame:
+    return M.patch_students(_t(spark, root)).patched
+
+
+# Integrity -----------------------------------------------------------------------------------
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return G.check_domains(_t(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return G.check_unique(_t(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return G.check_foreign_keys(_t(spark, root))
+
+
+def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
+    return G.check_row_rules(_t(spark, root))
+
+
+def propagate_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return G.propagate_admin_deletes(_t(spark, root))[0]
+
+
+def propagate_key_updates(spark: SparkSession, root: str) -> DataFrame:
+    return G.renumber_categories(_t(spark, root))[0]
+
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    return Q.validate_requests(_t(spark, root))
+
+
+# Audit trail and sessions --------------------------------------------------------------------
+
+def audit_payments(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_payments(_t(spark, root).payments)
+
+
+def audit_book_updates(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_book_updates(M.resize_stock(_t(spark, root)).changes)
+
+
+def audit_book_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_book_deletes(M.retire_books(_t(spark, root)).deleted)
+
+
+def audit_student_deletes(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_student_deletes(M.retire_students(_t(spark, root)).deleted)
+
+
+def audit_student_updates(spark: SparkSession, root: str) -> DataFrame:
+    return A.audit_student_updates(M.student_status_changes(_t(spark, root)))
+
+
+def session_status(spark: SparkSession, root: str) -> DataFrame:
+    return H.session_status(_t(spark, root))
+
+
+def record_logins(spark: SparkSession, root: str) -> DataFrame:
+    return H.record_logins(_t(spark, root))[0]
+
+
+def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return H.revoke_sessions(_t(spark, root))[0]

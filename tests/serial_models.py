@@ -95,3 +95,56 @@ def pay_serial(requests, issues, payments):
             bal[i] -= a
             out[int(r.seq)] = ("OK", bal[i])
     return out
+
+
+def patch_students_serial(requests, students):
+    """Outcome per seq of student patches, checking e-mail / phone uniqueness at each point in time."""
+    import unicodedata
+
+    def key(v):
+        if v is None:
+            return None
+        v = unicodedata.normalize("NFD", str(v).rstrip())
+        return "".join(ch for ch in v if not unicodedata.combining(ch)).casefold()
+
+    fields = ["full_name", "email", "phone", "department", "semester", "address", "status"]
+    cur = {int(r.student_id): {"email": key(r.email), "phone": key(r.phone)} for r in students.itertuples()}
+    req = requests[requests.route == "student_update"].drop_duplicates("seq").sort_values("seq")
+    import re
+    email_re = re.compile(r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$")
+    out = {}
+    for r in req.itertuples():
+        named = [f for f in (list(r.set_fields) if r.set_fields is not None else []) if f in fields]
+        st = r.student or {}
+        sid = None if pd.isna(r.student_id) else int(r.student_id)
+        if not named:
+            out[int(r.seq)] = "EMPTY_PATCH"
+            continue
+        if sid not in cur:
+            out[int(r.seq)] = "NOT_FOUND"
+            continue
+        vals = {f: st.get(f) for f in named}
+        bad = any(f in ("full_name", "email", "phone", "status") and vals[f] is None for f in named)
+        if "email" in vals and vals["email"] is not None and not email_re.match(vals["email"]):
+            bad = True
+        if "semester" in vals and vals["semester"] is not None and not 1 <= vals["semester"] <= 12:
+            bad = True
+        if "status" in vals and vals["status"] is not None and vals["status"].strip().lower() not in ("active", "inactive", "blocked"):
+            bad = True
+        if bad:
+            out[int(r.seq)] = "INVALID_REQUEST"
+            continue
+        clash = False
+        for f in ("email", "phone"):
+            if f in vals:
+                k = key(vals[f])
+                if any(o != sid and cur[o][f] == k for o in cur):
+                    clash = True
+        if clash:
+            out[int(r.seq)] = "DUPLICATE_KEY"
+            continue
+        for f in ("email", "phone"):
+            if f in vals:
+                cur[sid][f] = key(vals[f])
+        out[int(r.seq)] = "OK"
+    return out
