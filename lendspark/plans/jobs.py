@@ -7,6 +7,8 @@ result DataFrame without collecting it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendspark.functions.settings import resolve_settings as _resolve_settings
@@ -18,7 +20,12 @@ from lendspark.operators import requests as Q
 from lendspark.operators import sessions as H
 from lendspark.operators import reports as R
 from lendspark.operators import views as V
+from lendspark.operators import analytics as N
+from lendspark.session import work_dir
+from lendspark.sources import load as L
+from lendspark.sources import snapshot as S
 from lendspark.sources.tables import Tables
+from lendspark.streaming import jobs as ST
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -311,3 +318,60 @@ def record_logins(spark: SparkSession, root: str) -> DataFrame:
 
 def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
     return H.revoke_sessions(_t(spark, root))[0]
+
+
+# Snapshots, loading, analytics ---------------------------------------------------------------
+
+SNAPSHOT_NOW = dt.datetime(2026, 1, 15, 12, 0, 0)
+
+
+def load_tables(spark: SparkSession, root: str) -> DataFrame:
+    report, _ = L.load_tables(spark, root, out_dir=work_dir(spark, "load_tables"))
+    return report
+
+
+def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
+    _, manifest = S.snapshot_export(_t(spark, root), work_dir(spark, "snapshots"), SNAPSHOT_NOW)
+    return manifest
+
+
+def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
+    path, _ = S.snapshot_export(_t(spark, root), work_dir(spark, "snapshots"), SNAPSHOT_NOW)
+    checked, _ = S.snapshot_restore(spark, path)
+    return checked
+
+
+def approx_top_borrowed(spark: SparkSession, root: str) -> DataFrame:
+    return N.approx_top_borrowed(_t(spark, root))
+
+
+def approx_holding_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return N.approx_holding_quantiles(_t(spark, root))
+
+
+def late_return_risk(spark: SparkSession, root: str) -> DataFrame:
+    return N.late_return_risk(_t(spark, root))
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def stream_stock_levels(spark: SparkSession, root: str) -> DataFrame:
+    return ST.run_stock_levels(ST.export_stream(spark, root, "book_issues"), _t(spark, root).books,
+                               work_dir(spark, "stream_stock_levels"))
+
+
+def stream_issues_trend(spark: SparkSession, root: str) -> DataFrame:
+    return ST.run_issues_trend(ST.export_stream(spark, root, "book_issues"), work_dir(spark, "stream_issues_trend"))
+
+
+def stream_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    return ST.run_audit_log(ST.export_stream(spark, root, "fine_payments"), work_dir(spark, "stream_audit_log"))
+
+
+def stream_fine_payments(spark: SparkSession, root: str) -> DataFrame:
+    return ST.run_fine_payments(ST.export_stream(spark, root, "api_requests"), _t(spark, root),
+                                work_dir(spark, "stream_fine_payments"))
+
+
+def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ST.run_request_ingest(ST.export_stream(spark, root, "api_requests"), work_dir(spark, "stream_request_ingest"))
