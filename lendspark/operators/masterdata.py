@@ -432,7 +432,7 @@ def _holder_counts(events: DataFrame, queries: DataFrame) -> DataFrame:
           .withColumn("_qa", F.when(F.col("state") == ACC, F.col("q")))
           .withColumn("_qau", F.when(F.col("state").isin(ACC, UND), F.col("q"))))
     ev = running_min(ev, ["student_id"], "_neg", "_qa", "next_a", inclusive=False)
-    ev = running_min(ev, ["student_id"], "_neg", "_qau", "next_au", inclusive=False)
+    ev = cut_lineage(running_min(ev, ["student_id"], "_neg", "_qau", "next_au", inclusive=False))
     poss = ev.filter(F.col("state").isin(ACC, UND))
     sure = ev.filter(F.col("state") == ACC)
     starts = [poss.select("student_id", "v", (F.col("q") * 4 + 1).alias("ord"), F.lit(1).alias("dp"), F.lit(0).alias("dd")),
@@ -444,7 +444,7 @@ def _holder_counts(events: DataFrame, queries: DataFrame) -> DataFrame:
     sweep = reduce(DataFrame.unionByName, starts).withColumn("seq", F.lit(None).cast("long"))
     qs = queries.select("student_id", "v", (F.col("seq") * 4 + 2).alias("ord"), F.lit(0).alias("dp"),
                         F.lit(0).alias("dd"), "seq")
-    allrows = sweep.unionByName(qs)
+    allrows = cut_lineage(sweep.unionByName(qs))
     allrows = running_sums(allrows, ["v"], "ord", {"p_all": F.col("dp"), "d_all": F.col("dd")})
     allrows = running_sums(allrows, ["v", "student_id"], "ord", {"p_own": F.col("dp"), "d_own": F.col("dd")})
     return allrows.filter(F.col("seq").isNotNull()).select(
@@ -529,11 +529,14 @@ def status_history(events: DataFrame, students: DataFrame) -> DataFrame:
                     F.when(F.col("_sets"), F.col("_new")).otherwise(old).alias("new_status"))
 
 
-def student_status_changes(t: Tables) -> DataFrame:
+def student_status_changes(t: Tables, patched: PatchStudentsResult | None = None,
+                           retired: RetireResult | None = None) -> DataFrame:
     """Status before and after every accepted borrower patch and every soft delete, in seq order."""
-    patches = patch_students(t).outcomes.filter(F.col("outcome") == "OK").join(
+    patched = patched or patch_students(t)
+    retired = retired or retire_students(t)
+    patches = patched.outcomes.filter(F.col("outcome") == "OK").join(
         _route(t, "student_update").select("seq", "set_fields", F.col("student").getField("status").alias("_new")), "seq")
     pe = patches.select("seq", "student_id", _named("status").alias("_sets"), "_new")
-    soft = retire_students(t).outcomes.filter(F.col("outcome") == "SOFT_DELETED").select(
+    soft = retired.outcomes.filter(F.col("outcome") == "SOFT_DELETED").select(
         "seq", "student_id", F.lit(True).alias("_sets"), F.lit("inactive").alias("_new"))
     return status_history(pe.unionByName(soft), t.students)

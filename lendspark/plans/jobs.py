@@ -21,6 +21,8 @@ from lendspark.operators import sessions as H
 from lendspark.operators import reports as R
 from lendspark.operators import views as V
 from lendspark.operators import analytics as N
+from lendspark.plans import desk as DK
+from lendspark.plans import nightly as NJ
 from lendspark.session import work_dir
 from lendspark.sources import load as L
 from lendspark.sources import snapshot as S
@@ -375,3 +377,29 @@ def stream_fine_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ST.run_request_ingest(ST.export_stream(spark, root, "api_requests"), work_dir(spark, "stream_request_ingest"))
+
+
+# Written jobs --------------------------------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return NJ.dashboard_refresh(_t(spark, root), work_dir(spark, "dashboard"))
+
+
+def nightly_overdue_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return NJ.nightly_overdue_sweep(spark, _t(spark, root), work_dir(spark, "overdue_sweep"))
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return NJ.integrity_report(_t(spark, root), work_dir(spark, "integrity"))
+
+
+def catalog_maintenance_batch(spark: SparkSession, root: str) -> DataFrame:
+    return DK.catalog_maintenance_batch(_t(spark, root), work_dir(spark, "catalog"))
+
+
+def process_desk_requests(spark: SparkSession, root: str) -> DataFrame:
+    return DK.process_desk_requests(_t(spark, root), work_dir(spark, "desk"))
+
+
+def seed_history_load(spark: SparkSession, root: str) -> DataFrame:
+    return DK.seed_history_load(_t(spark, root), work_dir(spark, "history"))

@@ -12,9 +12,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "lendspark", shuffle_partitions: int | None = None,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings every job here assumes: UTC clock, AQE on, UI off."""
-    b = (SparkSession.builder.master(master).appName(app)
+    b = SparkSession.builder.master(master).appName(app)
+    if driver_memory:
+        b = b.config("spark.driver.memory", driver_memory)
+    b = (b
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.ui.enabled", "false")
          .config("spark.sql.adaptive.enabled", "true")
@@ -49,3 +52,13 @@ def cut_lineage(df):
     """Reliable checkpoint into the shared checkpoint folder (never a local checkpoint)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_and_read(df, path: str):
+    """Cut lineage by writing ``df`` as Parquet to a new ``path`` and reading it back.
+
+    Unlike an RDD checkpoint, the re-read table keeps file statistics (for join planning), column
+    pruning and filter pushdown.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
