@@ -55,7 +55,7 @@ def keyword_match(c: Column, q: str) -> Column:
     """Keyword search: plain keywords match as substrings; % and _ act as wildcards."""
     if "%" in q or "_" in q:
         folded = q.lower().translate(str.maketrans(ACCENTED, UNACCENTED))
-        return fold(c).like(F.lit(f"%{folded}%"))
+        return fold(c).like(f"%{folded}%")
     return ci_contains(c, q)
 
 
