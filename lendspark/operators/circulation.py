@@ -52,9 +52,16 @@ def late_fines(t: Tables, policy: Policy | None = None) -> DataFrame:
                                      p.max_fine_per_book).alias("late_fine"))
 
 
-def open_loans_per_student(t: Tables) -> DataFrame:
-    """(student_id, open_loans) over students with at least one open loan."""
-    return t.loans(is_open(F.col("status"))).groupBy("student_id").agg(F.count(F.lit(1)).alias("open_loans"))
+def open_loans_per_student(t: Tables, students: DataFrame | None = None) -> DataFrame:
+    """(student_id, open_loans) over students with at least one open loan.
+
+    ``students`` (a frame with student_id) restricts the count to those borrowers, so a request batch
+    reads only its own borrowers' loans out of the ledger.
+    """
+    loans = t.loans(is_open(F.col("status")))
+    if students is not None:
+        loans = loans.join(students.select("student_id").distinct(), "student_id", "left_semi")
+    return loans.groupBy("student_id").agg(F.count(F.lit(1)).alias("open_loans"))
 
 
 def active_loan_count(t: Tables) -> DataFrame:
@@ -223,7 +230,7 @@ def issue_books(t: Tables, as_of=DESK_AS_OF, policy: Policy | None = None,
     base = (req.withColumn("days", days)
             .join(t.books.select("book_id", F.col("available_copies").alias("free0")), "book_id", "left")
             .join(t.students.select("student_id", norm_enum(F.col("status")).alias("st_status")), "student_id", "left")
-            .join(open_loans_per_student(t).withColumnRenamed("open_loans", "open0"), "student_id", "left")
+            .join(open_loans_per_student(t, req).withColumnRenamed("open_loans", "open0"), "student_id", "left")
             .withColumn("open0", F.coalesce("open0", F.lit(0)))
             .withColumn("valid_days", F.col("days").between(1, MAX_ISSUE_DAYS))
             .withColumn("candidate", F.col("valid_days") & F.col("free0").isNotNull()
@@ -289,7 +296,9 @@ def return_books(t: Tables, as_of=DESK_AS_OF, policy: Policy | None = None,
     day = as_date(as_of)
     p = policy or policy_of(t.settings)
     req = requests if requests is not None else requests_of(t, "return", "issue_id")
-    loans = t.ledger.select("issue_id", "book_id", "due_date", F.col("status").alias("loan_status"))
+    named = req.select("issue_id").filter(F.col("issue_id").isNotNull()).distinct()
+    loans = (t.ledger.join(named, "issue_id", "left_semi")
+             .select("issue_id", "book_id", "due_date", F.col("status").alias("loan_status")))
     base = (req.join(loans, "issue_id", "left")
             .join(t.books.select("book_id", "total_copies", "available_copies"), "book_id", "left"))
     live = F.col("loan_status").isNotNull() & (F.col("loan_status") != "returned")
@@ -327,10 +336,19 @@ class PaymentResult:
     settled_loans: DataFrame  # issue_id of loans now flagged paid
 
 
-def loan_balances(t: Tables) -> DataFrame:
-    """(issue_id, balance0): fine minus the loan's distinct existing instalments, for every loan."""
-    paid = t.payments.groupBy("issue_id").agg(F.sum("amount_paid").alias("paid"))
-    return (t.ledger.select("issue_id", "fine_amount").join(paid, "issue_id", "left")
+def loan_balances(t: Tables, loans: DataFrame | None = None) -> DataFrame:
+    """(issue_id, balance0): fine minus the loan's distinct existing instalments.
+
+    ``loans`` (a frame with issue_id) restricts the result to those loans, so a payment batch reads only
+    the ledger rows and instalments of the loans it names.
+    """
+    ledger, payments = t.ledger, t.payments
+    if loans is not None:
+        named = loans.select("issue_id").filter(F.col("issue_id").isNotNull()).distinct()
+        ledger = ledger.join(named, "issue_id", "left_semi")
+        payments = payments.join(named, "issue_id", "left_semi")
+    paid = payments.groupBy("issue_id").agg(F.sum("amount_paid").alias("paid"))
+    return (ledger.select("issue_id", "fine_amount").join(paid, "issue_id", "left")
             .select("issue_id", (F.col("fine_amount") - F.coalesce("paid", F.lit(0))).cast(TOTAL).alias("balance0")))
 
 
@@ -341,7 +359,7 @@ def pay_fines(t: Tables, now: dt.datetime | None = None, requests: DataFrame | N
     payments), else OK. A fold per loan, settled in rounds so a loan with many requests is not one task.
     """
     req = requests if requests is not None else requests_of(t, "pay_fine", "issue_id", "amount")
-    base = req.join(loan_balances(t), "issue_id", "left")
+    base = req.join(loan_balances(t, req), "issue_id", "left")
     found = F.col("issue_id").isNotNull() & F.col("balance0").isNotNull()
     positive = F.coalesce(F.col("amount") > 0, F.lit(False))
     cand = base.filter(found & positive).select("seq", "issue_id", "amount", "balance0", F.lit(UND).alias("state"))

@@ -475,19 +475,38 @@ def patch_students(t: Tables) -> PatchStudentsResult:
     req = cut_lineage(req.withColumn("static", static))
     cand = req.filter(F.col("static").isNull()).select(
         "seq", "student_id", *[_named(f).alias(f"_n_{f}") for f in UNIQUE_STUDENT_FIELDS],
-        *[ci(F.col(f)).alias(f"_v_{f}") for f in UNIQUE_STUDENT_FIELDS], F.lit(UND).alias("state"))
-    stored = {f: t.students.select("student_id", ci(F.col(f)).alias("v"),
-                                   (F.lit(_STORED_BASE) - F.col("student_id")).alias("q"), F.lit(ACC).alias("state"))
-              .filter(F.col("v").isNotNull()) for f in UNIQUE_STUDENT_FIELDS}
+        *[ci(F.col(f)).alias(f"_v_{f}") for f in UNIQUE_STUDENT_FIELDS])
+    # A value is contested when two or more borrowers hold it or ask for it. Patches touching no contested
+    # value can never clash and are accepted at once; only the others, and the borrowers involved with
+    # them, take part in the settlement rounds.
+    involved, stored = {}, {}
+    for f in UNIQUE_STUDENT_FIELDS:
+        setters = cand.filter(F.col(f"_n_{f}")).select("student_id", F.col(f"_v_{f}").alias("v"))
+        holders = (t.students.select("student_id", ci(F.col(f)).alias("v")).filter(F.col("v").isNotNull())
+                   .join(setters.select("v").distinct(), "v", "left_semi"))
+        contested = (setters.unionByName(holders).groupBy("v").agg(F.countDistinct("student_id").alias("_k"))
+                     .filter(F.col("_k") > 1).select("v"))
+        involved[f] = cut_lineage(setters.unionByName(holders).join(contested, "v", "left_semi")
+                                  .select("student_id").distinct())
+        mark = contested.select(F.col("v").alias(f"_v_{f}"), F.lit(True).alias(f"_c_{f}"))
+        cand = cand.join(mark, f"_v_{f}", "left").withColumn(
+            f"_c_{f}", F.coalesce(F.col(f"_c_{f}"), F.lit(False)) & F.col(f"_n_{f}"))
+        stored[f] = (t.students.select("student_id", ci(F.col(f)).alias("v"),
+                                       (F.lit(_STORED_BASE) - F.col("student_id")).alias("q"), F.lit(ACC).alias("state"))
+                     .filter(F.col("v").isNotNull()).join(involved[f], "student_id", "left_semi"))
+        stored[f] = cut_lineage(stored[f])
+    contested_any = reduce(lambda a, b: a | b, [F.col(f"_c_{f}") for f in UNIQUE_STUDENT_FIELDS])
+    cand = cand.withColumn("state", F.when(contested_any, F.lit(UND)).otherwise(F.lit(ACC)))
 
     def step(df: DataFrame) -> DataFrame:
         cur = df
         sure_any, poss_any = F.lit(False), F.lit(False)
         for f in UNIQUE_STUDENT_FIELDS:
-            mine = df.filter(F.col(f"_n_{f}"))
+            mine = df.filter(F.col(f"_n_{f}")).join(involved[f], "student_id", "left_semi")
             events = stored[f].unionByName(mine.select("student_id", F.col(f"_v_{f}").alias("v"),
                                                        F.col("seq").alias("q"), "state"))
-            counts = _holder_counts(events, mine.select("seq", "student_id", F.col(f"_v_{f}").alias("v")))
+            asks = mine.filter(F.col(f"_c_{f}") & (F.col("state") == UND))
+            counts = _holder_counts(events, asks.select("seq", "student_id", F.col(f"_v_{f}").alias("v")))
             counts = counts.select("seq", F.col("other_possible").alias(f"_p_{f}"), F.col("other_sure").alias(f"_s_{f}"))
             cur = cur.join(counts, "seq", "left")
             sure_any = sure_any | F.coalesce(F.col(f"_s_{f}"), F.lit(False))

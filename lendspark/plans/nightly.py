@@ -21,13 +21,14 @@ LEDGER = "ledger"
 
 def dashboard_refresh(t: Tables, out_root: str, as_of=V.DEFAULT_AS_OF, trend_days: int = 14,
                       feed: int = 8) -> DataFrame:
-    """Recompute the four dashboard outputs from one read of the tables and publish them together.
+    """Recompute the four dashboard outputs from one state of the tables and publish them together.
 
-    The inputs are read once and checkpointed, so all four outputs come from the same state; the new
-    outputs replace the previous ones only when all four are written (one commit record).
+    Each input is one DataFrame whose file listing is taken once, and all four outputs are built from
+    those same DataFrames, so they read the same files (exports are immutable; new data arrives as new
+    files). The new outputs replace the previous ones only when all four are written (one commit record).
     """
     spark = t.spark
-    frozen = Tables({n: cut_lineage(t.table(n)) for n in ("books", "book_issues", "students", "categories")}, spark=spark)
+    frozen = Tables({n: t.table(n) for n in ("books", "book_issues", "students", "categories")}, spark=spark)
     outputs = {
         "headline": V.dashboard_stats(frozen, as_of),
         "issues_trend": R.issues_trend(frozen, as_of, trend_days),
