@@ -71,11 +71,15 @@ def normalise_enums(df: DataFrame, name: str) -> DataFrame:
 def dedupe_ledger(book_issues: DataFrame) -> DataFrame:
     """One row per loan with the status trimmed and lower-cased.
 
-    Rows repeating an issue_id are identical copies in the export, so any one is kept. The
-    de-duplication is a hash aggregate on issue_id with map-side combining; unused columns are pruned
-    before the shuffle by the optimizer.
+    Rows repeating an issue_id are identical copies in the export, so any one is kept. The normalised
+    status is part of the de-duplication key (copies agree on it), which keeps every remaining
+    aggregation buffer fixed-width, so the de-duplication is a hash aggregate rather than a sort. Rows
+    are hash-partitioned by issue_id alone (copies are rare, so combining before the shuffle would save
+    little), which lets later joins on issue_id reuse the partitioning; unused columns are pruned
+    before the shuffle.
     """
-    return book_issues.dropDuplicates(["issue_id"]).withColumn("status", norm_enum(F.col("status")))
+    return (book_issues.withColumn("status", norm_enum(F.col("status")))
+            .repartition("issue_id").dropDuplicates(["issue_id", "status"]))
 
 
 class Tables:
@@ -143,7 +147,7 @@ class Tables:
         df = self.book_issues.withColumn("status", norm_enum(F.col("status")))
         for c in conds:
             df = df.filter(c)
-        return df.dropDuplicates(["issue_id"])
+        return df.repartition("issue_id").dropDuplicates(["issue_id", "status"])
 
     @property
     def payments(self) -> DataFrame:
