@@ -158,7 +158,11 @@ class Tables:
 
     @property
     def requests(self) -> DataFrame:
-        """One row per request seq (redelivered requests are identical copies)."""
+        """One row per request seq (redelivered requests are identical copies).
+
+        The route is part of the de-duplication key (copies agree on it), so a filter on the route is
+        applied before the shuffle and the aggregation stays hash-based for routes with flat fields.
+        """
         if "requests" not in self._derived:
-            self._derived["requests"] = self.api_requests.dropDuplicates(["seq"])
+            self._derived["requests"] = self.api_requests.dropDuplicates(["seq", "route"])
         return self._derived["requests"]
