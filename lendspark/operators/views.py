@@ -189,3 +189,25 @@ def dashboard_stats(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     return (books.crossJoin(loans).crossJoin(students)
             .select("total_books", "available_books", "issued_books", "returned_books", "total_students",
                     "late_returns", "fine_collected", "fine_pending"))
+
+
+def overdue_by_department(t: Tables, as_of=DEFAULT_AS_OF, policy: Policy | None = None) -> DataFrame:
+    """Overdue loans and their estimated fines per (department, semester) of the borrower.
+
+    The same loans as the overdue list (open, due before ``as_of``, known book and borrower), rolled up
+    so reminders can target where lateness concentrates; departments are compared trimmed and
+    upper-cased. Largest estimated total first.
+    """
+    from lendspark.functions.text import strip
+    day = as_date(as_of)
+    p = policy or policy_of(t.settings)
+    loans = (t.loans(F.col("due_date") < F.lit(day), is_open(F.col("status")))
+             .join(t.books.select("book_id"), "book_id", "left_semi"))
+    students = t.students.select("student_id", F.upper(strip(F.col("department"))).alias("department"), "semester")
+    fine = late_fine(F.col("due_date"), F.lit(day), p.fine_per_day, p.max_fine_per_book)
+    return (loans.join(students, "student_id", "inner").withColumn("fine", fine)
+            .groupBy("department", "semester")
+            .agg(F.count(F.lit(1)).alias("overdue_loans"), F.countDistinct("student_id").alias("borrowers"),
+                 F.sum("fine").cast(TOTAL).alias("estimated_fines"))
+            .orderBy(F.col("estimated_fines").desc(), F.col("department").asc_nulls_first(),
+                     F.col("semester").asc_nulls_first()))

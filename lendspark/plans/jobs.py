@@ -403,3 +403,7 @@ def process_desk_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def seed_history_load(spark: SparkSession, root: str) -> DataFrame:
     return DK.seed_history_load(_t(spark, root), work_dir(spark, "history"))
+
+
+def overdue_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return V.overdue_by_department(_t(spark, root))

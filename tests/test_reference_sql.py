@@ -11,7 +11,7 @@ from .compare import assert_same, run_sql
 
 # Queries whose row order is part of the result.
 ORDERED = {"category_distribution", "issues_trend", "recent_activity", "report_overdue", "report_borrowed",
-           "report_fines", "report_student_history"}
+           "report_fines", "report_student_history", "overdue_by_department"}
 
 
 @pytest.mark.parametrize("name", refsql.names())
