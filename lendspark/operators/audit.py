@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = ["record_id", "table_name", "action", "changed_by", "details"]
+# Audit rows of ordered request batches carry the request's seq first.
+SEQ_AUDIT_COLUMNS = ["seq", "table_name", "action", "record_id", "changed_by", "details"]
 
 
 def _row(record_id: Column, table: str, action: str, details: Column) -> list[Column]:
@@ -30,7 +32,7 @@ def audit_book_updates(changes: DataFrame) -> DataFrame:
     details = F.concat(F.lit("title="), F.col("title"), F.lit(" | total_copies:"), F.col("old_total").cast("string"),
                        F.lit("->"), F.col("new_total").cast("string"), F.lit(" | available_copies:"),
                        F.col("old_available").cast("string"), F.lit("->"), F.col("new_available").cast("string"))
-    return changes.select("seq", *_row(F.col("book_id"), "books", "UPDATE", details))
+    return changes.select("seq", *_row(F.col("book_id"), "books", "UPDATE", details)).select(*SEQ_AUDIT_COLUMNS)
 
 
 def audit_book_deletes(deleted_books: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def audit_student_deletes(deleted_students: DataFrame) -> DataFrame:
 def audit_student_updates(status_changes: DataFrame) -> DataFrame:
     """UPDATE rows for every borrower update: 'status:<old>-><new>', also when unchanged."""
     details = F.concat(F.lit("status:"), F.col("old_status"), F.lit("->"), F.col("new_status"))
-    return status_changes.select("seq", *_row(F.col("student_id"), "students", "UPDATE", details))
+    return status_changes.select("seq", *_row(F.col("student_id"), "students", "UPDATE", details)).select(
+        *SEQ_AUDIT_COLUMNS)
 
 
 def book_stock_audit(moves: DataFrame, books: DataFrame) -> DataFrame:

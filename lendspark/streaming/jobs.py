@@ -118,29 +118,35 @@ PAY_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("issue
 PAY_STATE = T.StructType([T.StructField("balance_cents", T.LongType())])
 
 
-def _decide_payments(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """One loan's payments of a micro-batch in seq order against the balance carried in state."""
-    rows = pd.concat(list(batches)).sort_values("seq")
-    known = key[0] is not None and not (pd.isna(rows["balance0_cents"]).all())
-    bal = None
-    if known:
-        bal = int(state.get[0]) if state.exists else int(rows["balance0_cents"].dropna().iloc[0])
-    out = []
-    for r in rows.itertuples(index=False):
-        amt = None if pd.isna(r.amount_cents) else int(r.amount_cents)
-        if not known:
-            out.append((r.seq, r.issue_id, amt, "LOAN_NOT_FOUND", None, False, r.admin_id))
-        elif amt is None or amt <= 0:
-            out.append((r.seq, r.issue_id, amt, "NON_POSITIVE", bal, False, r.admin_id))
-        elif amt > bal:
-            out.append((r.seq, r.issue_id, amt, "EXCEEDS_BALANCE", bal, False, r.admin_id))
-        else:
-            bal -= amt
-            out.append((r.seq, r.issue_id, amt, "OK", bal, bal <= 0, r.admin_id))
-    if known:
-        state.update((bal,))
-    yield pd.DataFrame(out, columns=[f.name for f in PAY_OUT.fields]).astype(
-        {"seq": "int64", "issue_id": "Int64", "amount_cents": "Int64", "balance_cents": "Int64", "admin_id": "Int64"})
+def payment_decider():
+    """The per-loan decision function, built here so it is shipped to executors by value."""
+    columns = [f.name for f in PAY_OUT.fields]
+
+    def decide(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        """One loan's payments of a micro-batch in seq order against the balance carried in state."""
+        rows = pd.concat(list(batches)).sort_values("seq")
+        known = key[0] is not None and not (pd.isna(rows["balance0_cents"]).all())
+        bal = None
+        if known:
+            bal = int(state.get[0]) if state.exists else int(rows["balance0_cents"].dropna().iloc[0])
+        out = []
+        for r in rows.itertuples(index=False):
+            amt = None if pd.isna(r.amount_cents) else int(r.amount_cents)
+            if not known:
+                out.append((r.seq, r.issue_id, amt, "LOAN_NOT_FOUND", None, False, r.admin_id))
+            elif amt is None or amt <= 0:
+                out.append((r.seq, r.issue_id, amt, "NON_POSITIVE", bal, False, r.admin_id))
+            elif amt > bal:
+                out.append((r.seq, r.issue_id, amt, "EXCEEDS_BALANCE", bal, False, r.admin_id))
+            else:
+                bal -= amt
+                out.append((r.seq, r.issue_id, amt, "OK", bal, bal <= 0, r.admin_id))
+        if known:
+            state.update((bal,))
+        yield pd.DataFrame(out, columns=columns).astype(
+            {"seq": "int64", "issue_id": "Int64", "amount_cents": "Int64", "balance_cents": "Int64", "admin_id": "Int64"})
+
+    return decide
 
 
 def fine_payments_query(requests: DataFrame, balances: DataFrame) -> DataFrame:
@@ -151,7 +157,7 @@ def fine_payments_query(requests: DataFrame, balances: DataFrame) -> DataFrame:
     j = (req.join(bal, "issue_id", "left")
          .select("seq", "issue_id", (F.col("amount") * 100).cast("long").alias("amount_cents"), "balance0_cents", "admin_id"))
     return j.groupBy("issue_id").applyInPandasWithState(
-        _decide_payments, PAY_OUT, PAY_STATE, "append", GroupStateTimeout.NoTimeout)
+        payment_decider(), PAY_OUT, PAY_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def payment_outcomes(decisions: DataFrame) -> DataFrame:
