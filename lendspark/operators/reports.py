@@ -103,16 +103,19 @@ def search_students(t: Tables, q: str | None = "ka", status: str | None = None,
                     sort_by: str = "full_name", sort_dir: str = "asc", as_of=V.DEFAULT_AS_OF, page: int = 1,
                     page_size: int = 10) -> DataFrame:
     """Borrower search on name or roll number with optional status and department equality, sorted and paged."""
-    rows = V.student_summary(t, as_of).join(t.students.select("student_id", "membership_date"), "student_id", "left")
-    if q:
-        rows = rows.filter(keyword_match(F.col("full_name"), q) | keyword_match(F.col("roll_number"), q))
-
     def same(c: str, v: str) -> Column:
         return F.lower(F.rtrim(F.col(c))) == F.lit(v.rstrip().lower())
+
+    # Borrowers are matched first, so loans are aggregated only for the matches.
+    matched = t.students
+    if q:
+        matched = matched.filter(keyword_match(F.col("full_name"), q) | keyword_match(F.col("roll_number"), q))
     if status:
-        rows = rows.filter(same("status", status))
+        matched = matched.filter(same("status", status))
     if department:
-        rows = rows.filter(same("department", department))
+        matched = matched.filter(same("department", department))
+    rows = V.student_summary(t, as_of, matched).join(t.students.select("student_id", "membership_date"),
+                                                     "student_id", "left")
     key = sort_by if sort_by in STUDENT_SORTS else "full_name"
     col = F.col(key) if key == "membership_date" else ci(F.col(key))
     first = col.desc_nulls_last() if str(sort_dir).lower() == "desc" else col.asc_nulls_first()
@@ -128,7 +131,8 @@ def student_detail(t: Tables, as_of=V.DEFAULT_AS_OF,
     ids = _requested_ids(t, routes, "student_id")
     cols = ["roll_number", "full_name", "email", "phone", "department", "semester", "address", "membership_date",
             "status"]
-    found = V._with_measures(t.students.select("student_id", *cols), V.student_measures(t, as_of))
+    asked = t.students.join(ids, "student_id", "left_semi")
+    found = V._with_measures(asked.select("student_id", *cols), V.student_measures(t, as_of, ids))
     found = found.withColumn("found", F.lit(True))
     return (ids.join(found, "student_id", "left")
             .select("student_id", F.coalesce("found", F.lit(False)).alias("found"), *cols, "total_books_borrowed",

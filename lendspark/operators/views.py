@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.rules import MONEY, TOTAL, as_date, is_open, late_fine
 from lendspark.functions.settings import Policy, policy_of
+from lendspark.functions.text import norm_enum, strip
 from lendspark.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -48,7 +49,6 @@ def book_catalog(t: Tables) -> DataFrame:
 
 def available_books(t: Tables) -> DataFrame:
     """Catalog rows of active titles with at least one free copy."""
-    from lendspark.functions.text import norm_enum
     return book_catalog(t).filter((norm_enum(F.col("status")) == "active") & (F.col("available_copies") > 0))
 
 
@@ -119,12 +119,18 @@ def student_borrow_history(t: Tables) -> DataFrame:
                     "due_date", "return_date", "status", "fine_amount", "fine_paid"))
 
 
-def student_measures(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per student with loans: loans ever, open, overdue (stored, or issued and past due), fines charged / flagged paid."""
+def student_measures(t: Tables, as_of=DEFAULT_AS_OF, students: DataFrame | None = None) -> DataFrame:
+    """Per student with loans: loans ever, open, overdue (stored, or issued and past due), fines charged / flagged paid.
+
+    ``students`` (a frame with student_id) limits the aggregation to those borrowers' loans.
+    """
     day = as_date(as_of)
     st = F.col("status")
     overdue = (st == "overdue") | ((st == "issued") & (F.col("due_date") < F.lit(day)))
-    return (t.ledger.groupBy("student_id")
+    loans = t.ledger
+    if students is not None:
+        loans = loans.join(students.select("student_id").distinct(), "student_id", "left_semi")
+    return (loans.groupBy("student_id")
             .agg(F.count(F.lit(1)).alias("total_books_borrowed"),
                  F.count_if(is_open(st)).alias("books_currently_held"),
                  F.count_if(overdue).alias("overdue_count"),
@@ -141,10 +147,14 @@ def _with_measures(students: DataFrame, measures: DataFrame) -> DataFrame:
             .drop("_paid"))
 
 
-def student_summary(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Every student with loan and fine measures; held and overdue counts stay NULL for students without loans."""
-    base = t.students.select("student_id", "roll_number", "full_name", "department", "status")
-    return _with_measures(base, student_measures(t, as_of)).select(
+def student_summary(t: Tables, as_of=DEFAULT_AS_OF, students: DataFrame | None = None) -> DataFrame:
+    """Every student with loan and fine measures; held and overdue counts stay NULL for students without loans.
+
+    ``students`` (rows of the students table) limits the summary, and the ledger work, to those borrowers.
+    """
+    rows = t.students if students is None else students
+    base = rows.select("student_id", "roll_number", "full_name", "department", "status")
+    return _with_measures(base, student_measures(t, as_of, students)).select(
         "student_id", "roll_number", "full_name", "department", "status", "total_books_borrowed",
         "books_currently_held", "overdue_count", "total_fine_charged", "total_fine_paid")
 
@@ -172,7 +182,6 @@ def dashboard_stats(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     Three global aggregates, one scan per table. Each is exactly one row, so combining them pairs three
     single rows.
     """
-    from lendspark.functions.text import norm_enum
     day = as_date(as_of)
     z = F.lit(0)
     books = t.books.agg(F.count(F.lit(1)).alias("total_books"),
@@ -198,7 +207,6 @@ def overdue_by_department(t: Tables, as_of=DEFAULT_AS_OF, policy: Policy | None
     so reminders can target where lateness concentrates; departments are compared trimmed and
     upper-cased. Largest estimated total first.
     """
-    from lendspark.functions.text import strip
     day = as_date(as_of)
     p = policy or policy_of(t.settings)
     loans = (t.loans(F.col("due_date") < F.lit(day), is_open(F.col("status")))
