@@ -1,4 +1,4 @@
-"""Row normalisation and comparison between Spark results and reference results."""
+"""Row normalisation and comparison between Spark results and the results of SQL statements run in DuckDB."""
 
 from __future__ import annotations
 
