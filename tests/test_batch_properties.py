@@ -52,3 +52,31 @@ def test_payment_batch_equals_serial(spark, fines, pays):
     exp = pay_serial(req_pd, pd.DataFrame(ledger)[["issue_id", "fine_amount", "status"]],
                      pd.DataFrame(columns=["payment_id", "issue_id", "amount_paid"]))
     assert got == exp
+
+
+# Made-up e-mail addresses and phone numbers, few enough that most patches contest a value.
+EMAILS = ["a@x.org", "A@X.org", "b@x.org", "c@x.org"]
+PHONES = ["1111111", "2222222", "3333333"]
+patch_req = st.tuples(st.integers(1, 4), st.sampled_from(["email", "phone", "both", "name"]),
+                      st.integers(0, 3), st.integers(0, 2))
+
+
+@SETTINGS
+@given(stored=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 2)), min_size=3, max_size=3),
+       reqs=st.lists(patch_req, min_size=1, max_size=20))
+def test_patch_batch_equals_serial(spark, stored, reqs):
+    from lendspark.operators import masterdata as Mo
+
+    from .serial_models import patch_students_serial
+    students = [student(i + 1, email=EMAILS[e], phone=PHONES[p]) for i, (e, p) in enumerate(stored)]
+    requests = []
+    for i, (sid, kind, e, p) in enumerate(reqs):
+        fields = {"email": ["email"], "phone": ["phone"], "both": ["email", "phone"], "name": ["full_name"]}[kind]
+        body = {"email": EMAILS[e], "phone": PHONES[p], "full_name": "Made Up Name"}
+        requests.append(request(i + 1, "student_update", student_id=sid, set_fields=fields,
+                                student={f: body[f] for f in fields}))
+    t = tables(spark, students=students, api_requests=requests)
+    got = {r.seq: r.outcome for r in Mo.patch_students(t).outcomes.collect()}
+    req_pd = pd.DataFrame([{"seq": r["seq"], "route": r["route"], "student_id": r["student_id"],
+                            "set_fields": r["set_fields"], "student": r["student"]} for r in requests])
+    assert got == patch_students_serial(req_pd, pd.DataFrame(students))
