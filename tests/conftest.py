@@ -17,7 +17,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[*]", app="lendspark-tests", shuffle_partitions=8)
+    s = build_session("local[*]", app="lendspark-tests", shuffle_partitions=8, driver_memory="4g")
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendspark-test-ckpt-"))
