@@ -6,6 +6,7 @@ under the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,13 +32,20 @@ def build_session(master: str = "local[*]", app: str = "lendspark", shuffle_part
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when the cluster names none."""
+    """The shared checkpoint folder of the session.
+
+    A cluster must name one in ``spark.checkpoint.dir``. Only a local session, whose tasks all run on this
+    machine, gets a temporary folder when it names none.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.partition("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lendspark-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
     return d.rstrip("/")
