@@ -28,7 +28,7 @@ from lendspark.llm.tables import small_side, written
 
 HASHES, TREES, DEPTH, LEAST_DEPTH = 256, 20, 12, 3
 # Rows on either side of a set that are compared with it: at first, and across components in dense regions.
-NEAR, WIDE = 4, 32
+NEAR, WIDE = 2, 32
 # Sets whose estimated similarity to a neighbour reaches this take part in the second look.
 DENSE = 0.3
 
