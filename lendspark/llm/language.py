@@ -43,7 +43,7 @@ class _WordCosts(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__(model.words)
-        self.grams = model.grams
+        self.grams = dict(zip(model.grams, map(tuple, model.costs[list(model.grams.values())].tolist())))
         self.costs = np.concatenate([model.costs, np.zeros((REMEMBERED, len(model.languages)), np.float32)])
         self.used = len(model.costs)
 
@@ -52,9 +52,9 @@ class _WordCosts(dict):
         at = self.used
         self.used += 1
         for n in range(min(LONGEST_GRAM, len(padded)), 0, -1):
-            known = [k for i in range(len(padded) - n + 1) if (k := self.grams.get(padded[i:i + n])) is not None]
+            known = [costs for i in range(len(padded) - n + 1) if (costs := self.grams.get(padded[i:i + n]))]
             if known:
-                self.costs[at] = self.costs[known].mean(0)
+                self.costs[at] = [sum(c) / len(known) for c in zip(*known)]
                 break
         self[word] = at
         return at
@@ -109,7 +109,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts
         return F.transform(starts, lambda i: F.substring(padded, i, F.lit(n)))
 
     every = F.explode(F.flatten(F.array(*[grams(n) for n in range(1, LONGEST_GRAM + 1)])))
-    pieces = words.select("lang", "n", every.alias("feature")).groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    spread = words.repartition(docs.sparkSession.sparkContext.defaultParallelism, "feature")
+    pieces = spread.select("lang", "n", every.alias("feature")).groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     pieces = _top(pieces.withColumn("length", F.length("feature")), ["lang", "length"], GRAMS).collect()
     costs: list[np.ndarray] = []
     known = _costs(words.collect(), languages, costs)
