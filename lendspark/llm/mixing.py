@@ -20,7 +20,7 @@ BLOCK_WORDS = 128
 SHARD_BLOCKS = 8192
 SPACE, NOT_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 # Draws of a source that are made in one task at a time.
-_CHUNK = 1 << 16
+_CHUNK = 1 << 14
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
@@ -114,7 +114,8 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
                    .withColumn("_all", F.sum("_draws").over(Window.partitionBy())).select("*", key("source")), "sources")
 
     chunks = plan.where("_draws > 0").withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_draws") - 1) / _CHUNK))))
-    drawn = (chunks.repartition("_key", "_chunk")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = (chunks.repartition(tasks, "_key", "_chunk")
              .withColumn("_k", F.explode(F.sequence(F.col("_chunk") * _CHUNK, F.least((F.col("_chunk") + 1) * _CHUNK, "_draws") - 1))))
     place = permuted(F.col("_from") + F.col("_k"), F.col("_all"), F.lit(seed))
     block = permuted(F.col("_k") % F.col("_blocks"), F.col("_blocks"), F.xxhash64("_key", F.lit(seed)))
@@ -128,6 +129,7 @@ def mix_sources(docs: DataFrame, source_col: str = "source", size_col: str = "si
     parts = parts.select("_key", "row", *(columns if text_col else []), F.explode(pieces).alias("_piece"))
     parts = parts.select("*", F.col("_piece.block").alias("_block"), "_piece.first", "_piece.length",
                          *([F.col("_piece.text").alias(text_col)] if text_col else [])).drop("_piece")
-    mixture = drawn.join(parts, ["_key", "_block"]).drop("_key", "_block")
+    # The few rows that the draws are made from hide how many there are; they must not be broadcast.
+    mixture = drawn.hint("merge").join(parts, ["_key", "_block"]).drop("_key", "_block")
     described = docs.withColumn("_key", key(source_col)).join(small_side(plan.select("_key", "source_size", "target")), "_key")
     return described.drop("_key"), mixture
