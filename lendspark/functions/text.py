@@ -7,6 +7,8 @@ comparisons, grouping, joins and sorts on such keys go through ``ci``.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ CI_AI = "UNICODE_CI_AI"
 _EDGE_SPACE = r"^\s+|\s+$"
 
 # An e-mail address: one @, no white space, a domain of two or more non-empty dot-separated labels.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\z"
 
-# Accented Latin letters and the base letters they fold to, for accent-blind wildcard matching.
-ACCENTED = "àáâãäåāăąçćčďèéêëēėęěìíîïīįñńňòóôõöøōőùúûüūůűųýÿźżžśšşţťŕřľĺł"
-UNACCENTED = "aaaaaaaaacccdeeeeeeeeiiiiiinnnoooooooouuuuuuuuyyzzzsssttrrlll"
+# Accented Latin letters (U+00C0-U+024F, U+1E00-U+1EFF) and the base letters they fold to, for wildcard matching.
+_LETTERS = [(x, unicodedata.normalize("NFD", x)[0]) for x in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+            if x == x.lower()]
+ACCENTED, UNACCENTED = map("".join, zip(*[p for p in _LETTERS if p[0] != p[1]], ("ł", "l")))
 
 
 def strip(c: Column) -> Column:
@@ -48,13 +51,13 @@ def ci_contains(c: Column, needle: str) -> Column:
 
 def fold(c: Column) -> Column:
     """Lower-case and strip Latin accents, for wildcard matching where collations do not apply."""
-    return F.translate(F.lower(c), ACCENTED, UNACCENTED)
+    return F.regexp_replace(F.translate(F.lower(c), ACCENTED, UNACCENTED), r"\p{M}+", "")
 
 
 def keyword_match(c: Column, q: str) -> Column:
     """Keyword search: plain keywords match as substrings; % and _ act as wildcards."""
     if "%" in q or "_" in q:
-        folded = q.lower().translate(str.maketrans(ACCENTED, UNACCENTED))
+        folded = "".join(x for x in q.lower().translate(str.maketrans(ACCENTED, UNACCENTED)) if not unicodedata.combining(x))
         return fold(c).like(f"%{folded}%")
     return ci_contains(c, q)
 

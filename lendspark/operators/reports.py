@@ -159,7 +159,7 @@ def list_loans(t: Tables, status: str | None = "overdue", student_id: int | None
             .join(V._student_cols(t, "roll_number", "student_name"), "student_id", "inner")
             .select("issue_id", "book_id", "title", "isbn", "student_id", "roll_number", "student_name",
                     "issue_date", "due_date", "return_date", "fine_amount", "fine_paid", "status", "page",
-                    "page_size", "total_rows", "total_pages"))
+                    "page_size", "total_rows", "total_pages").orderBy(F.col("issue_id").desc()))
 
 
 def norm_status(s: str) -> str:
@@ -285,6 +285,37 @@ def student_fine_balance(t: Tables) -> DataFrame:
             .withColumn("fine_balance", (F.col("total_fine_charged") - F.col("total_fine_paid")).cast(TOTAL)))
 
 
+def fines_ageing(t: Tables, as_of: str = "2026-01-01") -> DataFrame:
+    """Fine balances still owed, by days since the book came back.
+
+    One row for each of the five buckets, with zeros when empty. Only balances above 0 count; a loan without
+    a return date is ``unknown``, and one returned after ``as_of`` is in the first bucket.
+    """
+    paid = t.payments.groupBy("issue_id").agg(F.sum("amount_paid").alias("paid"))
+    owed = (t.ledger.select("issue_id", "student_id", "return_date", "fine_amount").join(paid, "issue_id", "left")
+            .withColumn("balance", F.col("fine_amount") - F.coalesce("paid", F.lit(0))).where("balance > 0"))
+    age = F.datediff(F.lit(as_of).cast("date"), "return_date")
+    bucket = (F.when(age.isNull(), "unknown").when(age <= 30, "0-30").when(age <= 90, "31-90")
+              .when(age <= 180, "91-180").otherwise("older"))
+    found = owed.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("loans"), F.count_distinct("student_id").alias("borrowers"), F.sum("balance").alias("due"))
+    buckets = t.spark.range(1).select(F.explode(F.array(*map(F.lit, ["0-30", "31-90", "91-180", "older", "unknown"]))).alias("bucket"))
+    zero = F.lit(0)
+    return buckets.join(found, "bucket", "left").select(
+        "bucket", F.coalesce("loans", zero).cast("long").alias("loans"), F.coalesce("borrowers", zero).cast("long").alias("borrowers"),
+        F.coalesce("due", zero).cast(TOTAL).alias("balance_due"))
+
+
+def stock_turnover(t: Tables, from_date: str = "2025-01-01", to_date: str = "2025-12-31") -> DataFrame:
+    """Loans per copy of every title over a range of issue dates; NULL for titles without copies."""
+    lent = t.loans(F.col("issue_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
+    loans = lent.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
+    count = F.coalesce("n", F.lit(0)).cast("long")
+    return (t.books.select("book_id", "title", "total_copies").join(loans, "book_id", "left")
+            .select("book_id", "title", "total_copies", count.alias("loans"),
+                    F.when(F.col("total_copies") > 0, count.cast("double") / F.col("total_copies")).alias("loans_per_copy")))
+
+
 def loan_action_flags(t: Tables) -> DataFrame:
     """Per loan: can it be returned (open), and is a fine outstanding (above 0 and not flagged paid)."""
     return t.ledger.select("issue_id", "status", is_open(F.col("status")).alias("can_return"),

@@ -495,3 +495,13 @@ def seed_history_load(spark: SparkSession, root: str) -> DataFrame:
 def overdue_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Overdue loans and estimated fines per borrower department and semester."""
     return V.overdue_by_department(_t(spark, root))
+
+
+def fines_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Fine balances still owed, by days since the book came back."""
+    return R.fines_ageing(_t(spark, root))
+
+
+def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per copy of every title in 2025."""
+    return R.stock_turnover(_t(spark, root))

@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendspark.session import read_if_written
+
 COMMITS = "_commits"
 
 
@@ -28,9 +30,8 @@ def commit(spark: SparkSession, out_root: str, version: str, label: str, outputs
 
 def current_version(spark: SparkSession, out_root: str, label: str) -> str | None:
     """Path of the latest committed version with ``label``, or None."""
-    try:
-        commits = spark.read.parquet(f"{out_root.rstrip('/')}/{COMMITS}")
-    except Exception:
+    commits = read_if_written(spark, f"{out_root.rstrip('/')}/{COMMITS}")
+    if commits is None:
         return None
     row = (commits.filter(F.col("label") == label)
            .agg(F.max_by("version", "committed_at").alias("v")).first())

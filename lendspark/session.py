@@ -9,6 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -62,6 +63,16 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def read_if_written(spark: SparkSession, path: str):
+    """The Parquet table at ``path``, or None if nothing was written there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def write_and_read(df, path: str):
     """Cut lineage by writing ``df`` as Parquet to a new ``path`` and reading it back.
 

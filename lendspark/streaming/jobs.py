@@ -26,15 +26,17 @@ from lendspark.operators.audit import audit_payments
 from lendspark.operators.circulation import loan_balances
 from lendspark.operators.requests import with_errors
 from lendspark.sources.schemas import struct_of
+from lendspark.session import read_if_written
 from lendspark.sources.tables import Tables
 
 
 def export_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the export ``<root>/<name>.parquet`` (or the files of a folder ``<root>/<name>``)."""
+    """Stream the export ``<root>/<name>.parquet``, which is one file or a folder of part files."""
     r = spark.readStream.schema(struct_of(name))
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
-    return r.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # Spark streams a plain path only if it is a folder; a pattern may also match a file.
+    return r.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -62,9 +64,8 @@ def _run(query_df: DataFrame, mode: str, ckpt: str, batch_sink=None, file_sink:
 
 def _latest(spark: SparkSession, out: str, keys: list[str], schema: str) -> DataFrame:
     """The last emitted row per key across the batch folders (empty when nothing was emitted)."""
-    try:
-        rows = spark.read.parquet(out)
-    except Exception:
+    rows = read_if_written(spark, out)
+    if rows is None:
         return spark.createDataFrame([], schema)
     w = [F.max_by(F.struct(*[c for c in rows.columns if c not in keys and c != "epoch"]), "epoch").alias("_v")]
     return rows.groupBy(*keys).agg(*w).select(*keys, "_v.*")
@@ -177,9 +178,8 @@ def run_fine_payments(requests: DataFrame, t: Tables, out: str) -> DataFrame:
         df.unpersist()
     _run(fine_payments_query(requests, loan_balances(t)), "append", f"{out}/_checkpoint", sink)
     spark = requests.sparkSession
-    try:
-        rows = spark.read.parquet(f"{out}/decisions")
-    except Exception:
+    rows = read_if_written(spark, f"{out}/decisions")
+    if rows is None:
         rows = spark.createDataFrame([], PAY_OUT)
     return payment_outcomes(rows)
 
@@ -199,10 +199,9 @@ def run_request_ingest(requests: DataFrame, out: str) -> DataFrame:
     spark = requests.sparkSession
     parts = []
     for sub, valid in (("requests", True), ("quarantine", False)):
-        try:
-            parts.append(spark.read.parquet(f"{out}/{sub}").select("seq", "route", "received_at", F.lit(valid).alias("is_valid")))
-        except Exception:
-            pass
+        rows = read_if_written(spark, f"{out}/{sub}")
+        if rows is not None:
+            parts.append(rows.select("seq", "route", "received_at", F.lit(valid).alias("is_valid")))
     if not parts:
         return spark.createDataFrame([], "seq long, route string, received_at timestamp, is_valid boolean")
     res = parts[0]

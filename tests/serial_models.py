@@ -111,7 +111,7 @@ def patch_students_serial(requests, students):
     cur = {int(r.student_id): {"email": key(r.email), "phone": key(r.phone)} for r in students.itertuples()}
     req = requests[requests.route == "student_update"].drop_duplicates("seq").sort_values("seq")
     import re
-    email_re = re.compile(r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+$")
+    email_re = re.compile(r"^[^@\s]+@[^@\s.]+(\.[^@\s.]+)+\Z")
     out = {}
     for r in req.itertuples():
         named = [f for f in (list(r.set_fields) if r.set_fields is not None else []) if f in fields]

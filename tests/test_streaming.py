@@ -91,3 +91,11 @@ def test_request_ingest_matches_validation(spark, sf001):
     exp = Q.validate_requests(t).join(t.requests.select("seq", "received_at"), "seq").select(
         "seq", "route", "received_at", "is_valid")
     assert sorted(rows(got.collect())) == sorted(rows(exp.collect()))
+
+
+def test_streams_read_folders_of_part_files(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/book_issues.parquet").repartition(3).write.parquet(str(tmp_path / "book_issues.parquet"))
+    whole = S.export_stream(spark, sf001, "book_issues")
+    parts = S.export_stream(spark, str(tmp_path), "book_issues")
+    expected = S.run_issues_trend(whole, str(tmp_path / "a")).collect()
+    assert expected and sorted(S.run_issues_trend(parts, str(tmp_path / "b")).collect()) == sorted(expected)
