@@ -17,7 +17,6 @@ from lendspark.functions.labels import day_label, rupees
 from lendspark.functions.rules import TOTAL, as_date, is_open
 from lendspark.functions.text import ci, keyword_match, norm_enum
 from lendspark.operators import views as V
-from lendspark.session import cut_lineage
 from lendspark.sources.tables import Tables
 
 MAX_PAGE_SIZE = 100
@@ -232,29 +231,17 @@ def category_distribution(t: Tables) -> DataFrame:
 def recent_activity(t: Tables, limit: int = 8) -> DataFrame:
     """Latest loans by the later of issue and return date, then issue_id, both descending.
 
-    Only loans whose book and borrower exist count. Rather than joining the whole ledger, the newest
-    ``n`` raw rows are taken with a bounded top-n per task, their copies collapsed and their references
-    checked; ``n`` doubles until ``limit`` valid loans are found or the ledger is exhausted, so the result
-    is exact while the joins only ever see a few rows.
+    Only loans whose book and borrower exist count. The ledger is narrowed to these by their ids, copies are
+    removed, and titles and names are looked up for the latest loans alone.
     """
     activity = F.greatest(F.col("issue_date"), F.col("return_date"))
     order = [activity.desc(), F.col("issue_id").desc()]
-    raw = t.book_issues.select("issue_id", "book_id", "student_id", "issue_date", "return_date", "status")
-    total = None
-    n = max(4 * limit, 64)
-    while True:
-        top = raw.orderBy(*order).limit(n)
-        known = (top.dropDuplicates(["issue_id"])
-                 .join(V._book_cols(t, "title"), "book_id", "inner")
-                 .join(V._student_cols(t, "student_name"), "student_id", "inner"))
-        found = cut_lineage(known)
-        if found.count() >= limit:
-            break
-        total = total if total is not None else raw.count()
-        if n >= total:
-            break
-        n *= 4
-    return (found.withColumn("status", norm_enum(F.col("status"))).orderBy(*order).limit(limit)
+    latest = (t.book_issues.select("issue_id", "book_id", "student_id", "issue_date", "return_date", "status")
+              .join(t.books.select("book_id"), "book_id", "left_semi")
+              .join(t.students.select("student_id"), "student_id", "left_semi")
+              .dropDuplicates(["issue_id"]).orderBy(*order).limit(limit))
+    return (latest.join(V._book_cols(t, "title"), "book_id").join(V._student_cols(t, "student_name"), "student_id")
+            .withColumn("status", norm_enum(F.col("status"))).orderBy(*order)
             .select("issue_id", "title", "student_name", "issue_date", "return_date", "status"))
 
 

@@ -462,19 +462,28 @@ def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 # Written jobs --------------------------------------------------------------------------------
 
-def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """All dashboard outputs recomputed from one state and published together."""
-    return NJ.dashboard_refresh(_t(spark, root), work_dir(spark, "dashboard"))
+def dashboard_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """All dashboard outputs recomputed from one state and published together.
 
+    ``out_root`` keeps the versions of all runs; by default each run has a new folder.
+    """
+    return NJ.dashboard_refresh(_t(spark, root), out_root or work_dir(spark, "dashboard"))
 
-def nightly_overdue_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Overdue sweep published as a new ledger version; lists the loans that changed."""
-    return NJ.nightly_overdue_sweep(spark, _t(spark, root), work_dir(spark, "overdue_sweep"))
 
+def nightly_overdue_sweep(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Overdue sweep published as a new ledger version; lists the loans that changed.
 
-def integrity_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every integrity violation written as one report."""
-    return NJ.integrity_report(_t(spark, root), work_dir(spark, "integrity"))
+    ``out_root`` keeps the versions of all runs; by default each run has a new folder.
+    """
+    return NJ.nightly_overdue_sweep(spark, _t(spark, root), out_root or work_dir(spark, "overdue_sweep"))
+
+
+def integrity_report(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every integrity violation written as one report.
+
+    ``out_root`` keeps the versions of all runs; by default each run has a new folder.
+    """
+    return NJ.integrity_report(_t(spark, root), out_root or work_dir(spark, "integrity"))
 
 
 def catalog_maintenance_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -75,8 +75,8 @@ def _latest(spark: SparkSession, out: str, keys: list[str], schema: str) -> Data
 
 def stock_levels_query(loans: DataFrame) -> DataFrame:
     """Copies out per book (issued, overdue or lost), each loan counted once across micro-batches."""
-    return (loans.select("issue_id", "book_id", "status").dropDuplicates(["issue_id"])
-            .filter(norm_enum(F.col("status")).isin("issued", "overdue", "lost"))
+    return (loans.select("issue_id", "book_id", "status")
+            .filter(norm_enum(F.col("status")).isin("issued", "overdue", "lost")).dropDuplicates(["issue_id"])
             .groupBy("book_id").agg(F.count(F.lit(1)).alias("copies_out")))
 
 

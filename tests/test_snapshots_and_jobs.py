@@ -139,3 +139,10 @@ def test_desk_requests_one_outcome_per_request(spark):
     out = DK.process_desk_requests(t, _scratch())
     assert out.count() == t.requests.count()
     assert out.select("seq").distinct().count() == out.count()
+
+
+def test_second_sweep_of_the_same_folder_changes_nothing(spark, odd, tmp_path):
+    from lendspark.plans import jobs
+
+    assert jobs.nightly_overdue_sweep(spark, odd, str(tmp_path / "ledger")).count() > 0
+    assert jobs.nightly_overdue_sweep(spark, odd, str(tmp_path / "ledger")).count() == 0
