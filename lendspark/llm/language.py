@@ -152,8 +152,10 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep
     ``score`` runs from 0 to 1 and compares the mean costs per word: 1 / number of languages when nothing
     tells them apart, near 1 when one fits far better. Null texts and texts without letters are ``und`` with
     score 0, and so is every text if the model knows no language. Ties go to the first language by name.
-    Whole texts count, however long. Other columns are ignored.
+    Whole texts count, however long. Other columns are ignored,
+    and kept ones with the names added here are replaced.
     """
+    keep = [c for c in keep if c not in ("lang_pred", "score")]
     docs = docs.select(*keep, F.col(text_col).alias("_text"))
     kept = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes[:-1])
     return docs.mapInArrow(_identify(model), f"{kept}, lang_pred string, score double")

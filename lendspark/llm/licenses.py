@@ -129,8 +129,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str], text_col: str = "t
     ``coverage`` is the share of the template's words found in order, at least ``least``; ``spans`` are the
     character ranges of unbroken runs of matched words. Case and punctuation don't count. Where templates
     overlap, the one with more matched words is reported. A text may hold a licence several times. Null and
-    empty texts and texts without licences have no rows. Other columns are ignored.
+    empty texts and texts without licences have no rows. Other columns are ignored,
+    and kept ones with the names added here are replaced.
     """
+    keep = [c for c in keep if c not in ("license", "coverage", "n_matched", "spans")]
     docs = docs.select(*keep, F.col(text_col).alias("_text"))
     kept = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes[:-1])
     return docs.mapInArrow(_scan(build_index(templates), least),

@@ -106,8 +106,10 @@ def token_counts(docs: DataFrame, vocabulary: list[str], text_col: str = "text",
 
     Words are runs of characters other than white space. Each is split greedily into the longest pieces of
     ``vocabulary``, with ``WORD_START`` before it. Null and blank texts have no tokens. With an empty
-    vocabulary every byte is a token. Other columns are ignored.
+    vocabulary every byte is a token. Other columns are ignored,
+    and kept ones with the names added here are replaced.
     """
+    keep = [c for c in keep if c not in ("n_words", "n_tokens")]
     docs = docs.select(*keep, F.col(text_col).alias("_text"))
     kept = ", ".join(f"`{c}` {t}" for c, t in docs.dtypes[:-1])
     return docs.mapInArrow(_count(vocabulary), f"{kept}, n_words long, n_tokens long")
