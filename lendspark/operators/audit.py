@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendspark.functions.sequence import assign_ids
+
 AUDIT_COLUMNS = ["record_id", "table_name", "action", "changed_by", "details"]
 # Audit rows of ordered request batches carry the request's seq first.
 SEQ_AUDIT_COLUMNS = ["seq", "table_name", "action", "record_id", "changed_by", "details"]
@@ -61,3 +63,17 @@ def book_stock_audit(moves: DataFrame, books: DataFrame) -> DataFrame:
                        F.col("total_copies").alias("new_total"), F.col("available_before").alias("old_available"),
                        F.col("available_after").alias("new_available"))
     return audit_book_updates(changes)
+
+
+def audit_log(*changes: DataFrame, after: int = 0) -> DataFrame:
+    """Stored audit rows: log_id counts up from ``after`` in seq order, changed_at is the time of writing.
+
+    Rows of changes without a seq are numbered by record_id.
+    """
+    rows = None
+    for df in changes:
+        order = F.col("seq") if "seq" in df.columns else F.col("record_id")
+        df = df.select(order.alias("_order"), *AUDIT_COLUMNS)
+        rows = df if rows is None else rows.unionByName(df)
+    return assign_ids(rows, "_order", after, "log_id").select(
+        "log_id", "table_name", "action", "record_id", "changed_by", F.current_timestamp().alias("changed_at"), "details")

@@ -175,7 +175,7 @@ def propagate_admin_deletes(t: Tables, deleted: DataFrame | None = None) -> tupl
     issues = null_out(null_out(t.book_issues, "issued_by"), "returned_to")
     tables = {
         "admins": t.admins.join(gone, "admin_id", "left_anti"),
-        "admin_sessions": t.admin_sessions.join(gone, "admin_id", "left_anti"),
+        "admin_sessions": t.admin_sessions.join(gone, "admin_id", "left_anti").select(*t.admin_sessions.columns),
         "book_issues": issues,
         "fine_payments": null_out(t.fine_payments, "collected_by"),
     }

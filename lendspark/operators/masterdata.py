@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lendspark.functions.sequence import assign_ids, last_before, row_ranks, running_min, running_sums
 from lendspark.functions.text import ci, email_ok, length_between, norm_enum, strip
 from lendspark.session import cut_lineage
-from lendspark.sources.tables import Tables
+from lendspark.sources.tables import Tables, conform
 
 DESK_AS_OF = dt.date(2026, 2, 1)
 ACC, REJ, UND = "A", "R", "U"
@@ -90,11 +90,12 @@ LOOKUP_KINDS = {
 class LookupResult:
     outcomes: DataFrame            # seq, kind, name, outcome, id
     tables: dict[str, DataFrame]   # categories, publishers, authors with accepted names appended
+    added: dict[str, DataFrame]    # the accepted names alone
 
 
 def add_lookups(t: Tables) -> LookupResult:
     """Add trimmed lookup names; a name equal to an existing or earlier accepted one under the collation is a duplicate."""
-    outs, tables = [], {}
+    outs, tables, new = [], {}, {}
     for kind, (route, table, idc, namec, maxlen) in LOOKUP_KINDS.items():
         req = _route(t, route).select("seq", F.col("name").alias("raw"))
         name = strip(F.col("raw"))
@@ -113,7 +114,8 @@ def add_lookups(t: Tables) -> LookupResult:
         outs.append(out)
         added = out.filter(F.col("outcome") == "OK").select(F.col("id").alias(idc), F.col("name").alias(namec))
         tables[table] = t.table(table).unionByName(added, allowMissingColumns=True)
-    return LookupResult(reduce(DataFrame.unionByName, outs), tables)
+        new[table] = conform(added, table)
+    return LookupResult(reduce(DataFrame.unionByName, outs), tables, new)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -138,6 +140,8 @@ class AddBooksResult:
     outcomes: DataFrame       # seq, outcome, isbn, book_id, available_copies
     books: DataFrame
     book_authors: DataFrame
+    new_books: DataFrame
+    new_links: DataFrame
 
 
 def add_books(t: Tables) -> AddBooksResult:
@@ -184,7 +188,7 @@ def add_books(t: Tables) -> AddBooksResult:
                                 "total_copies", F.col("total_copies").alias("available_copies"), "shelf_location",
                                 "price", F.lit("active").alias("status"), now.alias("added_on"), now.alias("updated_at"))
     links = accepted.select("book_id", F.explode("author_ids").alias("author_id"))
-    return AddBooksResult(outcomes, t.books.unionByName(new_books), t.book_authors.unionByName(links))
+    return AddBooksResult(outcomes, t.books.unionByName(new_books), t.book_authors.unionByName(links), new_books, links)
 
 
 BOOK_FIELDS = ["title", "category_id", "publisher_id", "edition", "publication_year", "total_copies",
@@ -197,17 +201,30 @@ class PatchBooksResult:
     outcomes: DataFrame   # seq, book_id, outcome
     patched: DataFrame    # one row per book with an OK patch, its final values
     books: DataFrame      # the whole table after the patches
+    changed: DataFrame    # the rows of that table which have an OK patch
+    stock: DataFrame      # seq, book_id, title, old/new total and available per OK patch that sets a field
+    authors: DataFrame    # book_id, author_ids: lists set by OK patches (empty unless authors are included)
 
 
-def patch_books(t: Tables) -> PatchBooksResult:
+def patch_books(t: Tables, with_authors: bool = False) -> PatchBooksResult:
     """Partial book updates in seq order; only named fields change, NULL included; the ISBN never changes.
 
     Validity does not depend on earlier patches, so outcomes are set-wise; the final value of each
     field is the last OK patch naming it, and copies lent out shrink to the smallest total ever set.
+
+    ``with_authors`` decides a request's fields and its author list together: a bad list refuses the whole
+    request, and a refused request leaves the authors alone. Without it, author lists are not looked at.
     """
     b = F.col("book")
-    req = _route(t, "book_update").select("seq", "book_id", "set_fields", *[b.getField(f).alias(f) for f in BOOK_FIELDS])
+    sets_authors = F.lit(False)
+    if with_authors:
+        sets_authors = _named("author_ids") & F.col("author_ids").isNotNull()
+    req = _route(t, "book_update").select("seq", "book_id", "set_fields", *[b.getField(f).alias(f) for f in [*BOOK_FIELDS, "author_ids"]])
     any_named = reduce(lambda x, y: x | y, [_named(f) for f in BOOK_FIELDS])
+    if with_authors:
+        req = req.join(_author_list_check(req.filter(sets_authors), t.authors), "seq", "left")
+    else:
+        req = req.withColumn("list_error", F.lit(None).cast("string"))
     stored = t.books.select("book_id", F.lit(True).alias("_found"))
     cats = t.categories.select("category_id").distinct().withColumn("_cat", F.lit(True))
     pubs = t.publishers.select("publisher_id").distinct().withColumn("_pub", F.lit(True))
@@ -218,10 +235,11 @@ def patch_books(t: Tables) -> PatchBooksResult:
                 | (_named("status") & F.coalesce(~norm_enum(F.col("status")).isin("active", "discontinued"), F.lit(False))))
     bad_ref = ((_named("category_id") & F.col("category_id").isNotNull() & F.col("_cat").isNull())
                | (_named("publisher_id") & F.col("publisher_id").isNotNull() & F.col("_pub").isNull()))
-    outcome = (F.when(~any_named, F.lit("EMPTY_PATCH"))
+    outcome = (F.when(~any_named & ~sets_authors, F.lit("EMPTY_PATCH"))
                .when(F.col("book_id").isNull() | F.col("_found").isNull(), F.lit("NOT_FOUND"))
                .when(nulls | bad_vals, F.lit("INVALID_REQUEST"))
                .when(bad_ref, F.lit("BAD_REFERENCE"))
+               .when(F.col("list_error").isNotNull(), F.col("list_error"))
                .otherwise(F.lit("OK")))
     decided = req.withColumn("outcome", outcome)
     ok = decided.filter(F.col("outcome") == "OK")
@@ -238,8 +256,32 @@ def patch_books(t: Tables) -> PatchBooksResult:
                              "total_copies", "available_copies", "shelf_location", "price", "status")
     rest = t.books.join(patched.select("book_id"), "book_id", "left_anti")
     full = t.books.drop(*[c for c in patched.columns if c != "book_id"]).join(patched, "book_id", "inner")
-    books = rest.unionByName(full.select(*t.books.columns))
-    return PatchBooksResult(decided.select("seq", "book_id", "outcome"), patched, books)
+    changed = full.select(*t.books.columns)
+    lists = ok.filter(sets_authors).groupBy("book_id").agg(F.max_by("author_ids", "seq").alias("author_ids"))
+    own_title = F.when(_named("title"), F.col("title"))
+    sets = (ok.filter(any_named)
+            .select("seq", "book_id", own_title.alias("new_title"), F.when(_named("total_copies"), F.col("total_copies")).alias("n"))
+            .join(t.books.select("book_id", "title", F.col("total_copies").alias("t0"), F.col("available_copies").alias("a0")), "book_id"))
+    sets = last_before(sets, ["book_id"], "seq", F.col("new_title"), F.col("new_title").isNotNull(), "_title", inclusive=True)
+    sets = sets.withColumn("title", F.coalesce("_title", "title"))
+    return PatchBooksResult(decided.select("seq", "book_id", "outcome"), patched, rest.unionByName(changed), changed,
+                            _stock_history(sets), lists)
+
+
+def _stock_history(sets: DataFrame) -> DataFrame:
+    """Stock before and after each change of a book: seq, book_id, title, old/new total and available.
+
+    ``sets`` has seq, book_id, title, n (the total it sets, NULL for none) and the stored stock t0 and a0.
+    """
+    steps = running_min(sets, ["book_id"], "seq", "n", "_m_before", inclusive=False)
+    steps = last_before(steps, ["book_id"], "seq", F.col("n"), F.col("n").isNotNull(), "_t_before")
+    out_before = F.least(F.col("t0") - F.col("a0"), F.col("_m_before"))
+    old_total = F.coalesce("_t_before", "t0")
+    new_total = F.coalesce(F.col("n"), old_total)
+    return steps.select(
+        "seq", "book_id", "title", old_total.cast("int").alias("old_total"), new_total.cast("int").alias("new_total"),
+        (old_total - out_before).cast("int").alias("old_available"),
+        (new_total - F.least(out_before, F.col("n"))).cast("int").alias("new_available"))
 
 
 @dataclass
@@ -266,16 +308,7 @@ def resize_stock(t: Tables) -> ResizeResult:
                 .select("book_id", "requests_applied", "total_copies",
                         (F.col("total_copies") - F.least(F.col("t0") - F.col("a0"), F.col("_m"))).cast("int")
                         .alias("available_copies")))
-    steps = running_min(req, ["book_id"], "seq", "n", "_m_before", inclusive=False)
-    steps = last_before(steps, ["book_id"], "seq", F.col("n"), F.lit(True), "_t_before")
-    out0 = F.col("t0") - F.col("a0")
-    out_before = F.when(F.col("_m_before").isNull(), out0).otherwise(F.least(out0, F.col("_m_before")))
-    old_total = F.when(F.col("_t_before_found"), F.col("_t_before")).otherwise(F.col("t0"))
-    changes = steps.select(
-        "seq", "book_id", "title", old_total.cast("int").alias("old_total"), F.col("n").alias("new_total"),
-        (old_total - out_before).cast("int").alias("old_available"),
-        (F.col("n") - F.least(out_before, F.col("n"))).cast("int").alias("new_available"))
-    return ResizeResult(per_book, changes)
+    return ResizeResult(per_book, _stock_history(req))
 
 
 @dataclass
@@ -317,6 +350,7 @@ class RetireResult:
     outcomes: DataFrame
     tables: dict[str, DataFrame]
     deleted: DataFrame   # the removed rows as stored
+    marked: DataFrame    # the rows kept but marked discontinued or inactive, as they are now
 
 
 def retire_books(t: Tables) -> RetireResult:
@@ -328,7 +362,8 @@ def retire_books(t: Tables) -> RetireResult:
              .withColumn("status", F.when(F.col("_soft"), F.lit("discontinued")).otherwise(F.col("status")))
              .select(*t.books.columns))
     deleted = t.books.join(gone, "book_id", "left_semi")
-    return RetireResult(out, {"books": books, "book_authors": t.book_authors.join(gone, "book_id", "left_anti")}, deleted)
+    marked = books.join(soft, "book_id", "left_semi")
+    return RetireResult(out, {"books": books, "book_authors": t.book_authors.join(gone, "book_id", "left_anti")}, deleted, marked)
 
 
 def retire_students(t: Tables) -> RetireResult:
@@ -340,7 +375,8 @@ def retire_students(t: Tables) -> RetireResult:
                 .withColumn("status", F.when(F.col("_soft"), F.lit("inactive")).otherwise(F.col("status")))
                 .select(*t.students.columns))
     deleted = t.students.join(gone, "student_id", "left_semi")
-    return RetireResult(out, {"students": students}, deleted)
+    marked = students.join(soft, "student_id", "left_semi")
+    return RetireResult(out, {"students": students}, deleted, marked)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -354,6 +390,7 @@ STUDENT_KEYS = ("roll_number", "email", "phone")
 class AddStudentsResult:
     outcomes: DataFrame   # seq, roll_number, outcome, student_id
     students: DataFrame
+    new_students: DataFrame
 
 
 def add_students(t: Tables, as_of=DESK_AS_OF) -> AddStudentsResult:
@@ -402,7 +439,8 @@ def add_students(t: Tables, as_of=DESK_AS_OF) -> AddStudentsResult:
     now = F.current_timestamp()
     new = ok.join(ids, "seq", "inner").select("student_id", *fields, F.lit(as_of).cast("date").alias("membership_date"),
                                              F.lit("active").alias("status"), now.alias("created_at"))
-    return AddStudentsResult(outcomes, t.students.unionByName(new.select(*t.students.columns)))
+    new = new.select(*t.students.columns)
+    return AddStudentsResult(outcomes, t.students.unionByName(new), new)
 
 
 STUDENT_FIELDS = ["full_name", "email", "phone", "department", "semester", "address", "status"]
@@ -418,6 +456,7 @@ class PatchStudentsResult:
     patched: DataFrame          # one row per student with an OK patch, final values
     status_changes: DataFrame   # seq, student_id, old_status, new_status per OK patch
     students: DataFrame         # whole table after the patches
+    changed: DataFrame          # the rows of that table which have an OK patch
 
 
 def _holder_counts(events: DataFrame, queries: DataFrame) -> DataFrame:
@@ -532,7 +571,7 @@ def patch_students(t: Tables) -> PatchStudentsResult:
     ev = ok.select("seq", "student_id", _named("status").alias("_sets"), F.col("status").alias("_new"))
     changes = status_history(ev, t.students)
     return PatchStudentsResult(decided.select("seq", "student_id", "outcome"), patched, changes,
-                               rest.unionByName(full))
+                               rest.unionByName(full), full)
 
 
 def status_history(events: DataFrame, students: DataFrame) -> DataFrame:

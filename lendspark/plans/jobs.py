@@ -1,8 +1,9 @@
-"""Runnable read-only jobs over a folder of table exports.
+"""Runnable jobs over a folder of table exports.
 
 Each function takes a SparkSession and the folder holding the exports (``<root>/<table>.parquet``),
 loads the tables lazily, runs one operator with the library's standard parameters and returns the
-result DataFrame without collecting it.
+result DataFrame without collecting it. The exports are never changed: jobs that change tables publish
+their changes under ``out_root``, by default a new folder below the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from lendspark.operators import views as V
 from lendspark.operators import analytics as N
 from lendspark.plans import desk as DK
 from lendspark.plans import nightly as NJ
+from lendspark.plans import writes as W
+from lendspark.plans.publish import commit
 from lendspark.session import work_dir
 from lendspark.sources import load as L
 from lendspark.sources import snapshot as S
@@ -226,29 +229,29 @@ def stock_after_returns(spark: SparkSession, root: str) -> DataFrame:
     return C.stock_after_returns(_t(spark, root))
 
 
-def backfill_returns(spark: SparkSession, root: str) -> DataFrame:
+def backfill_returns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Open and lost loans closed at the dates their returns were first requested, fines priced."""
-    return C.backfill_returns(_t(spark, root))
+    return W.backfill_returns(_t(spark, root), out_root or work_dir(spark, "backfill_returns"))
 
 
-def settle_fines(spark: SparkSession, root: str) -> DataFrame:
+def settle_fines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Bulk settlement of fined, never-paid loans: full, partial or none by loan id."""
-    return C.settle_fines(_t(spark, root))
+    return W.settle_fines(_t(spark, root), out_root or work_dir(spark, "settle_fines"))
 
 
-def issue_books(spark: SparkSession, root: str) -> DataFrame:
+def issue_books(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Issue-desk requests processed as if one at a time in seq order."""
-    return C.issue_books(_t(spark, root)).outcomes
+    return W.issue_books(_t(spark, root), out_root or work_dir(spark, "issue_books"))
 
 
-def return_books(spark: SparkSession, root: str) -> DataFrame:
+def return_books(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Return requests processed as if one at a time in seq order."""
-    return C.return_books(_t(spark, root)).outcomes
+    return W.return_books(_t(spark, root), out_root or work_dir(spark, "return_books"))
 
 
-def pay_fines(spark: SparkSession, root: str) -> DataFrame:
+def pay_fines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Fine payments processed in seq order against each loan's running balance."""
-    return C.pay_fines(_t(spark, root)).outcomes
+    return W.pay_fines(_t(spark, root), out_root or work_dir(spark, "pay_fines"))
 
 
 # Master data -------------------------------------------------------------------------------
@@ -268,19 +271,19 @@ def assign_codes(spark: SparkSession, root: str) -> DataFrame:
     return M.assign_codes(_t(spark, root).students)
 
 
-def add_lookups(spark: SparkSession, root: str) -> DataFrame:
+def add_lookups(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """New category, publisher and author names, refusing collation-equal duplicates."""
-    return M.add_lookups(_t(spark, root)).outcomes
+    return W.add_lookups(_t(spark, root), out_root or work_dir(spark, "add_lookups"))
 
 
-def add_books(spark: SparkSession, root: str) -> DataFrame:
+def add_books(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """New titles with their author links, each request all or nothing."""
-    return M.add_books(_t(spark, root)).outcomes
+    return W.add_books(_t(spark, root), out_root or work_dir(spark, "add_books"))
 
 
-def patch_books(spark: SparkSession, root: str) -> DataFrame:
+def patch_books(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Final values of books after their partial updates in seq order."""
-    return M.patch_books(_t(spark, root)).patched
+    return W.patch_books(_t(spark, root), out_root or work_dir(spark, "patch_books"))
 
 
 def resize_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -288,29 +291,29 @@ def resize_stock(spark: SparkSession, root: str) -> DataFrame:
     return M.resize_stock(_t(spark, root)).per_book
 
 
-def replace_book_authors(spark: SparkSession, root: str) -> DataFrame:
+def replace_book_authors(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Author lists replaced by each book's last valid request."""
-    return M.replace_book_authors(_t(spark, root)).per_book
+    return W.replace_book_authors(_t(spark, root), out_root or work_dir(spark, "replace_book_authors"))
 
 
-def retire_books(spark: SparkSession, root: str) -> DataFrame:
+def retire_books(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Book delete requests: removed when never lent, discontinued otherwise."""
-    return M.retire_books(_t(spark, root)).outcomes
+    return W.retire_books(_t(spark, root), out_root or work_dir(spark, "retire_books"))
 
 
-def retire_students(spark: SparkSession, root: str) -> DataFrame:
+def retire_students(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Borrower delete requests: removed when without loans, set inactive otherwise."""
-    return M.retire_students(_t(spark, root)).outcomes
+    return W.retire_students(_t(spark, root), out_root or work_dir(spark, "retire_students"))
 
 
-def add_students(spark: SparkSession, root: str) -> DataFrame:
+def add_students(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """New borrowers, refusing invalid records and any roll number, e-mail or phone clash."""
-    return M.add_students(_t(spark, root)).outcomes
+    return W.add_students(_t(spark, root), out_root or work_dir(spark, "add_students"))
 
 
-def patch_students(spark: SparkSession, root: str) -> DataFrame:
+def patch_students(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Final values of borrowers after their partial updates, keeping e-mail and phone unique."""
-    return M.patch_students(_t(spark, root)).patched
+    return W.patch_students(_t(spark, root), out_root or work_dir(spark, "patch_students"))
 
 
 # Integrity -----------------------------------------------------------------------------------
@@ -335,19 +338,19 @@ def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
     return G.check_row_rules(_t(spark, root))
 
 
-def propagate_deletes(spark: SparkSession, root: str) -> DataFrame:
+def propagate_deletes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Rows touched, per child reference, when inactive staff accounts are deleted."""
-    return G.propagate_admin_deletes(_t(spark, root))[0]
+    return W.delete_inactive_admins(_t(spark, root), out_root or work_dir(spark, "propagate_deletes"))
 
 
-def propagate_key_updates(spark: SparkSession, root: str) -> DataFrame:
+def propagate_key_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Books whose category key changes when categories are renumbered by name."""
-    return G.renumber_categories(_t(spark, root))[0]
+    return W.renumber_categories(_t(spark, root), out_root or work_dir(spark, "propagate_key_updates"))
 
 
-def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+def validate_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The field rules each write request breaks."""
-    return Q.validate_requests(_t(spark, root))
+    return W.validate_requests(_t(spark, root), out_root or work_dir(spark, "validate_requests"))
 
 
 # Audit trail and sessions --------------------------------------------------------------------
@@ -382,14 +385,14 @@ def session_status(spark: SparkSession, root: str) -> DataFrame:
     return H.session_status(_t(spark, root))
 
 
-def record_logins(spark: SparkSession, root: str) -> DataFrame:
+def record_logins(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Sessions per staff member and their last login from the session log."""
-    return H.record_logins(_t(spark, root))[0]
+    return W.record_logins(_t(spark, root), out_root or work_dir(spark, "record_logins"))
 
 
-def revoke_sessions(spark: SparkSession, root: str) -> DataFrame:
+def revoke_sessions(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Sessions deactivated because their token belongs to an inactive account."""
-    return H.revoke_sessions(_t(spark, root))[0]
+    return W.revoke_sessions(_t(spark, root), out_root or work_dir(spark, "revoke_sessions"))
 
 
 # Snapshots, loading, analytics ---------------------------------------------------------------
@@ -409,10 +412,11 @@ def snapshot_export(spark: SparkSession, root: str) -> DataFrame:
     return manifest
 
 
-def snapshot_restore(spark: SparkSession, root: str) -> DataFrame:
-    """A fresh snapshot restored and checked against its manifest."""
+def snapshot_restore(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """A fresh snapshot checked against its manifest, then made the current version of all tables at once."""
     path, _ = S.snapshot_export(_t(spark, root), work_dir(spark, "snapshots"), SNAPSHOT_NOW)
-    checked, _ = S.snapshot_restore(spark, path)
+    checked, restored = S.snapshot_restore(spark, path)
+    commit(spark, out_root or work_dir(spark, "restored"), path, "tables", list(restored.names()))
     return checked
 
 
