@@ -82,12 +82,16 @@ def check_unique(t: Tables) -> DataFrame:
         types = dict((c, dt) for c, dt, _ in TABLES[table])
         grp = [ci(F.col(c)) if types[c].typeName() == "string" else F.col(c) for c in cols]
         nonnull = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        text = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
-        frames.append(df.filter(nonnull).groupBy(*[g.alias(f"_k{i}") for i, g in enumerate(grp)])
-                      .agg(F.count(F.lit(1)).alias("occurrences"), F.min(text).alias("record_key"))
-                      .filter(F.col("occurrences") > 1)
-                      .select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("rule"),
-                              "record_key", "occurrences"))
+        names = [f"_k{i}" for i in range(len(cols))]
+        # Only strings have several spellings; other keys are counted and written as text afterwards.
+        spelled = any(types[c].typeName() == "string" for c in cols)
+        text = F.concat_ws(",", *[F.col(c).cast("string") for c in (cols if spelled else names)])
+        groups = df.filter(nonnull).groupBy(*[g.alias(n) for g, n in zip(grp, names)])
+        count = F.count(F.lit(1)).alias("occurrences")
+        held = groups.agg(count, F.min(text).alias("record_key")) if spelled else groups.agg(count)
+        held = held.filter(F.col("occurrences") > 1)
+        frames.append(held.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("rule"),
+                                  (F.col("record_key") if spelled else text).alias("record_key"), "occurrences"))
     return _union(frames)
 
 

@@ -23,15 +23,16 @@ def load_tables(spark: SparkSession, root: str, out_dir: str | None = None, fmt:
     loaded, report = {}, []
     for name in TABLE_NAMES:
         raw = normalise_enums(read_export(spark, root, name, fmt, now), name)
-        # One shuffle per table: group identical rows, then count rows read and rows kept.
-        groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-        report.append(groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_read"),
-                                 F.count(F.lit(1)).alias("rows_loaded"))
-                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded",
-                              (F.col("rows_read") - F.col("rows_loaded")).alias("rows_repeated")))
         table = raw.dropDuplicates()
         if out_dir:
             table.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/{name}")
             table = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
         loaded[name] = table
+        # Written tables are counted from their files, so the rows are shuffled once, for the write.
+        counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("what"), "n") for c, df in (("read", raw), ("loaded", table))]
+        report.append(counts[0].unionByName(counts[1])
+                      .agg(F.sum(F.when(F.col("what") == "read", F.col("n"))).alias("rows_read"),
+                           F.sum(F.when(F.col("what") == "loaded", F.col("n"))).alias("rows_loaded"))
+                      .select(F.lit(name).alias("table_name"), "rows_read", "rows_loaded",
+                              (F.col("rows_read") - F.col("rows_loaded")).alias("rows_repeated")))
     return reduce(DataFrame.unionByName, report), loaded
