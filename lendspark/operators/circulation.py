@@ -52,6 +52,24 @@ def late_fines(t: Tables, policy: Policy | None = None) -> DataFrame:
                                      p.max_fine_per_book).alias("late_fine"))
 
 
+def reconcile_fines(t: Tables, policy: Policy | None = None) -> DataFrame:
+    """Loans whose stored fine, paid flag or payments disagree with the fine rule and with each other.
+
+    A fine counts as paid once payments reach it, so a returned loan without a fine is paid; one still out
+    without a fine is not.
+    """
+    c, p = F.col, policy or policy_of(t.settings)
+    paid = t.payments.groupBy("issue_id").agg(F.sum("amount_paid").alias("_paid"))
+    loans = (t.ledger.join(paid, "issue_id", "left")
+             .withColumn("expected_fine", late_fine(c("due_date"), c("return_date"), p.fine_per_day, p.max_fine_per_book))
+             .withColumn("amount_paid", F.coalesce("_paid", F.lit(0)).cast(TOTAL))
+             .withColumn("expected_paid", (c("amount_paid") >= c("fine_amount")) & ((c("status") == "returned") | (c("fine_amount") > 0))))
+    flags = {"wrong_fine": c("fine_amount") != c("expected_fine"), "wrong_flag": c("fine_paid") != c("expected_paid"),
+             "overpaid": (c("amount_paid") > 0) & (c("amount_paid") > c("fine_amount"))}
+    return (loans.withColumns(flags).where("wrong_fine or wrong_flag or overpaid")
+            .select("issue_id", "fine_amount", "expected_fine", "amount_paid", "fine_paid", "expected_paid", *flags))
+
+
 def open_loans_per_student(t: Tables, students: DataFrame | None = None) -> DataFrame:
     """(student_id, open_loans) over students with at least one open loan.
 

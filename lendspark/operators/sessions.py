@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.rules import utc_wall
@@ -59,3 +59,23 @@ def revoke_sessions(t: Tables) -> tuple[DataFrame, DataFrame]:
     new_sessions = marked.withColumn("is_active", F.when(revoke, F.lit(False)).otherwise(F.col("is_active"))) \
         .select(*t.admin_sessions.columns)
     return changed, new_sessions
+
+
+def trace_requests(t: Tables) -> DataFrame:
+    """The session each write request was made under: the latest login of its account still live on arrival.
+
+    ``session_id`` is NULL for a request made without a live session. A session is laid out over the hours it
+    was live in, and a request looks only at its account's sessions of its own hour, so an account's whole
+    history is never paired with its requests.
+    """
+    def hour(wall: Column) -> Column:
+        return F.datediff(wall, F.lit("1970-01-01").cast("date")) * 24 + F.hour(wall)
+
+    requests = t.requests.select("seq", "admin_id", "route", "received_at")
+    arrived = requests.select("seq", "admin_id", utc_wall(F.col("received_at")).alias("at")).withColumn("hour", hour(F.col("at")))
+    start, end = utc_wall(F.col("created_at")), F.col("expires_at")
+    live = (t.admin_sessions.select("session_id", "admin_id", start.alias("start"), end.alias("end"), (-F.unix_micros("created_at")).alias("age"))
+            .where("start <= end").withColumn("hour", F.explode(F.sequence(hour(F.col("start")), hour(F.col("end"))))))
+    found = (arrived.join(live, ["admin_id", "hour"]).where("at between start and end")
+             .groupBy("seq").agg(F.min(F.struct("age", "session_id")).alias("latest")))
+    return requests.join(found, "seq", "left").select("seq", "admin_id", "route", "received_at", F.col("latest.session_id").alias("session_id"))

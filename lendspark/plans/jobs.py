@@ -22,6 +22,7 @@ from lendspark.operators import sessions as H
 from lendspark.operators import reports as R
 from lendspark.operators import views as V
 from lendspark.operators import analytics as N
+from lendspark.plans import admission as AD
 from lendspark.plans import desk as DK
 from lendspark.plans import nightly as NJ
 from lendspark.plans import writes as W
@@ -518,3 +519,28 @@ def fines_ageing(spark: SparkSession, root: str) -> DataFrame:
 def stock_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Loans per copy of every title in 2025."""
     return R.stock_turnover(_t(spark, root))
+
+
+def circulation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Loans issued, returned, out and overdue on every day up to the end of 2025."""
+    return N.circulation_history(_t(spark, root))
+
+
+def reconcile_fines(spark: SparkSession, root: str) -> DataFrame:
+    """Loans whose stored fine, paid flag or payments disagree."""
+    return C.reconcile_fines(_t(spark, root))
+
+
+def trace_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The staff session each write request was made under, if any was live."""
+    return H.trace_requests(_t(spark, root))
+
+
+def merge_duplicate_borrowers(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Borrowers merged into an earlier record of theirs, with the loans carried over."""
+    return W.merge_duplicate_borrowers(_t(spark, root), out_root or work_dir(spark, "merge_duplicate_borrowers"))
+
+
+def quarantine_load(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The exports loaded under the schema's rules; lists the refused rows with the reason."""
+    return AD.quarantine_load(_t(spark, root), out_root or work_dir(spark, "quarantine_load"))

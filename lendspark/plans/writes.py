@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.sequence import assign_ids
 from lendspark.operators import audit as A
+from lendspark.operators import borrowers as B
 from lendspark.operators import circulation as C
 from lendspark.operators import integrity as G
 from lendspark.operators import masterdata as M
@@ -134,6 +135,12 @@ def retire_students(t: Tables, out_root: str) -> DataFrame:
                            audit_log=_log(t, out_root, "retired_students", A.audit_student_deletes(r.deleted)))
 
 
+def merge_duplicate_borrowers(t: Tables, out_root: str) -> DataFrame:
+    """Remove the borrowers merged away and write their loans under the surviving borrower."""
+    r = B.merge_duplicate_borrowers(t)
+    return publish_changes(t, out_root, "merged_students", r.merged, {"book_issues": r.moved_loans}, {"students": r.merged.select("student_id")})
+
+
 def delete_inactive_admins(t: Tables, out_root: str) -> DataFrame:
     """Delete inactive staff accounts and their sessions; clear them from the loans and payments they handled."""
     summary, tables = G.propagate_admin_deletes(t)
