@@ -58,6 +58,15 @@ def test_near_duplicates_match_all_pairs(spark, texts):
         assert r.kept == (r.doc_id is None or r.doc_id == r.component_id)
 
 
+def test_near_duplicates_are_found_among_thousands_just_below_the_threshold(spark):
+    # Made-up pages of one template: any two have a similarity of 0.81, those of a pair 0.86.
+    template = " ".join(f"t{i}" for i in range(120))
+    tail = lambda i: " ".join([f"p{i // 2}-{k}" for k in range(4)] + [f"d{i}-{k}" for k in range(10)])
+    pages = [(i, f"{template} {tail(i)}") for i in range(3000)]
+    got = near_duplicates(spark.createDataFrame(pages, "doc_id long, text string"), percent=85).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_contamination_matches_brute_force(spark, texts):
     items = [(1, texts[0][1]), (2, texts[0][1].upper()), (3, "one"), (4, None), (5, "..."), (6, "a-b c")]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
