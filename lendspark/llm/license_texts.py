@@ -1,6 +1,7 @@
 """Licence texts and notices to look for, by SPDX identifier and kind.
 
-Names, years and other parts that differ from work to work are left out.
+Names, years and other parts that differ from work to work are left out. Long licences are found by a passage
+that no other licence holds; these entries are called "text".
 """
 
 TEMPLATES = {
@@ -18,6 +19,11 @@ TEMPLATES = {
     "MIT notice, licensed": "Licensed under the MIT License.",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met: 1. Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
+        must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution.""",
     "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met: 1. Redistributions of source code must retain the above
         copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
@@ -31,10 +37,51 @@ TEMPLATES = {
         writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License.""",
+    "Apache-2.0 text": """License" shall mean the terms and conditions for use, reproduction, and distribution as defined
+        by Sections 1 through 9 of this document.""",
+    "GPL-1.0-or-later": """This program is free software; you can redistribute it and/or modify it under the terms of
+        the GNU General Public License as published by the Free Software Foundation; either version 1, or (at your
+        option) any later version.""",
+    "GPL-2.0 notice": "licensed under the GNU General Public License, version 2",
+    "GPL-2.0-only": """under the terms of the GNU General Public License version 2 as published by the Free Software
+        Foundation""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the terms of
+        the GNU General Public License as published by the Free Software Foundation; either version 2 of the
+        License, or (at your option) any later version.""",
+    "GPL-2.0 text": """Accompany it with the information you received as to the offer to distribute corresponding source
+        code. (This alternative is allowed only for noncommercial distribution and only if you received the program
+        in object code or executable form with such an offer, in accord with Subsection b above.)""",
     "GPL-3.0 notice": "licensed under the GNU General Public License, version 3",
     "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of
         the GNU General Public License as published by the Free Software Foundation, either version 3 of the
         License, or (at your option) any later version.""",
+    "GPL-3.0 text": """The GNU General Public License is a free, copyleft license for software and other kinds of
+        works.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or modify it under the terms of
+        the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of
+        the License, or (at your option) any later version.""",
+    "LGPL-2.1 text": """This License Agreement applies to any software library or other program which contains a notice
+        placed by the copyright holder or other authorized party saying it may be distributed under the terms of
+        this Lesser General Public License (also called "this License").""",
+    "LGPL-2.0-or-later": """This library is free software; you can redistribute it and/or modify it under the terms of
+        the GNU Library General Public License as published by the Free Software Foundation; either version 2 of
+        the License, or (at your option) any later version.""",
+    "LGPL-2.0 text": """This License Agreement applies to any software library which contains a notice placed by the
+        copyright holder or other authorized party saying it may be distributed under the terms of this Library
+        General Public License (also called "this License").""",
+    "LGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of
+        the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version.""",
+    "LGPL-3.0 text": """This version of the GNU Lesser General Public License incorporates the terms and conditions of
+        version 3 of the GNU General Public License, supplemented by the additional permissions listed below.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the terms of
+        the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the
+        License, or (at your option) any later version.""",
+    "AGPL-3.0 text": """The GNU Affero General Public License is a free, copyleft license for software and other kinds of
+        works, specifically designed to ensure cooperation with the community in the case of network server
+        software.""",
+    "MPL-2.0 text": """Contributor" means each individual or legal entity that creates, contributes to the creation of,
+        or owns Covered Software.""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0.",

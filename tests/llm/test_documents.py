@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendspark.llm.contamination import contaminated
 from lendspark.llm.language import identify, train
+from lendspark.llm.license_texts import TEMPLATES
 from lendspark.llm.licenses import scan_licenses
 from lendspark.llm.mixing import mix_sources, permuted, source_targets
 from lendspark.llm.near_duplicates import near_duplicates
@@ -162,6 +163,13 @@ def test_languages_of_unseen_words_and_odd_texts(spark):
     assert {r.lang_pred for r in identify(docs, train(docs.withColumn("lang", F.lit(None).cast("string")))).collect()} == {"und"}
 
 
+def test_every_license_template_is_told_from_the_others(spark):
+    docs = spark.createDataFrame([(n, f"Notes. {t} End.") for n, t in TEMPLATES.items()], "doc_id string, text string")
+    got = sorted((r.doc_id, r.license) for r in scan_licenses(docs, TEMPLATES).collect())
+    assert got == sorted((n, n) for n in TEMPLATES)
+    assert {"BSD-2-Clause", "GPL-2.0-or-later", "LGPL-2.1-or-later", "AGPL-3.0-or-later", "Apache-2.0 text"} <= {n for n, _ in got}
+
+
 def test_licenses_are_found_with_small_changes_only(spark):
     template = " ".join(f"w{i}" for i in range(30))
     changed = template.replace("w7 ", "other ").replace("w20 ", "").upper()
