@@ -86,18 +86,20 @@ def _costs(rows: list, languages: list[str], costs: list[np.ndarray]) -> dict[st
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = TEXTS) -> LanguageModel:
     """Learn a model from the rows with a language and a text.
 
-    At most about ``texts`` texts of each language are read, picked by hash; all words of these count. The
+    At most about ``texts`` different texts of each language are read, picked by hash; all words of these count,
+    and copies of a text count once. The
     model holds at most ``WORDS`` words and ``GRAMS`` n-grams of each length per language, the most frequent
     ones, so it fits in every worker. Rows with a null text or language are left out; without any labelled
     row the model knows no language.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r.lang: r.n for r in different.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], {}, {}, np.empty((0, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, texts / sizes[lang])])[F.col("lang")]
-    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+    picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     words = (picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]++")).alias("feature")).where("feature <> ''")
              .groupBy("lang", "feature").agg(F.count(F.lit(1)).alias("n")))
     words = written(_top(words, ["lang"], WORDS), "words")

@@ -163,6 +163,14 @@ def test_languages_of_unseen_words_and_odd_texts(spark):
     assert {r.lang_pred for r in identify(docs, train(docs.withColumn("lang", F.lit(None).cast("string")))).collect()} == {"und"}
 
 
+def test_copies_of_a_text_count_once_in_training(spark):
+    # Made-up texts in two made-up languages; one text has a thousand copies.
+    rows = [("kk kl", "aa"), ("xx xy", "bb"), ("yy xy", "bb")]
+    once, often = [train(spark.createDataFrame(r, "text string, lang string"), texts=5) for r in (rows, rows + rows[:1] * 1000)]
+    assert set(once.words) == set(often.words) == {"kk", "kl", "xx", "xy", "yy"}
+    assert (once.costs == often.costs).all()
+
+
 def test_every_license_template_is_told_from_the_others(spark):
     docs = spark.createDataFrame([(n, f"Notes. {t} End.") for n, t in TEMPLATES.items()], "doc_id string, text string")
     got = sorted((r.doc_id, r.license) for r in scan_licenses(docs, TEMPLATES).collect())
