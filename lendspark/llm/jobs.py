@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from lendspark.llm.alignment import align_tokens, byte_level_tokens, score_links
+from lendspark.llm.byte_bpe import ByteBpe, read_ranks
 from lendspark.llm.contamination import contaminated
 from lendspark.llm.language import identify, train
 from lendspark.llm.license_texts import TEMPLATES
@@ -16,6 +21,7 @@ from lendspark.llm.near_duplicates import near_duplicates
 from lendspark.llm.nearest import top_scores
 from lendspark.llm.page_archive import archive_pages, read_archive
 from lendspark.llm.sharding import contiguous_shards
+from lendspark.llm.whitening import whiten
 from lendspark.llm.wordpieces import sentencepiece_vocabulary, token_counts
 from lendspark.session import work_dir
 
@@ -99,3 +105,31 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best integer inner products with all other vectors, for every vector whose id is divisible by 50."""
     return top_scores(table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+@F.arrow_udf(StringType())
+def ids_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each array of token ids, four little-endian bytes an id."""
+    return pa.array([hashlib.sha256(x.values.to_numpy(zero_copy_only=False).astype("<u4")).hexdigest() for x in ids])
+
+
+def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's token ids under a multilingual byte-level BPE, and of the text decoded from them."""
+    bpe = ByteBpe(read_ranks(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    ids = table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_digest("ids").alias("ids_sha256"),
+                      F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a 32k piece vocabulary line up in every document."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        aligned = align_tokens(table(spark, root, "documents"), byte_level_tokens(os.path.join(folder, "byte_bpe_50k.json")), f.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, each scaled to variance 1."""
+    return whiten(table(spark, root, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
