@@ -8,6 +8,7 @@ aligned once and remembered.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,9 @@ from lendspark.llm.byte_bpe import SPLIT, byte_characters
 from lendspark.llm.tables import small_side, written
 
 # Most windows that a worker remembers, and most tokens of one.
-REMEMBERED, WINDOW_TOKENS = 400_000, 64
+REMEMBERED, WINDOW_TOKENS = 300_000, 64
+# Characters of text that are aligned together.
+BLOCK = 500_000
 ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string",
          "links": "array<struct<a: int, b: int, n: int>>"}
 
@@ -40,8 +43,16 @@ def _piece_tokens(model) -> list[bytes]:
     return [bytes([int(p[1:-1], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
 
 
+# A text without tokens: none of either, no groups and no links.
+NOTHING = 0, 0, 0, "", np.empty(0, np.int64)
+
+
 class Aligner(dict):
-    """Aligns texts. As a dict it holds, by the token ids of a window, its groups as text and its links as packed ids."""
+    """Aligns texts. As a dict it holds, by the token ids of a window, its groups as text and its links as packed ids.
+
+    The tokens of both vocabularies stand in one tuple, by their first byte; ids of the second count from ``shift``.
+    A window whose tokens hold different bytes has None.
+    """
 
     def __init__(self, first: list[bytes], second: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -51,63 +62,103 @@ class Aligner(dict):
         ranks = {t: i for i, t in enumerate(first) if t}
         self.encode_a = Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
         model = SentencePieceProcessor(model_proto=second)
-        self.encode_b = model.encode
-        self.tokens = first, _piece_tokens(model)
-        self.length = [np.array([len(t) for t in tokens]) for tokens in self.tokens]
-        self.spaced = [np.array([t[:1] == b" " for t in tokens]) for tokens in self.tokens]
-
-    def __missing__(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> tuple[str, bytes]:
-        a, b = window
-        a_ends, b_ends = (np.cumsum(n[list(ids)]).tolist() for n, ids in zip(self.length, window))
-        groups, links = [], []
-        i = j = i0 = j0 = 0
-        while i < len(a):
-            links.append(a[i] << 32 | b[j])
-            here, there = a_ends[i], b_ends[j]
-            i, j = i + (here <= there), j + (there <= here)
-            if here == there:
-                groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                i0, j0 = i, j
-        found = ";".join(groups), np.array(links, np.int64).tobytes()
-        if len(self) < REMEMBERED and len(a) + len(b) <= WINDOW_TOKENS:
+        self.encode_b, self.shift, self.tokens = model.encode, len(first), [*first, *_piece_tokens(model)]
+        self.length, self.spaced = np.array([len(t) for t in self.tokens]), np.array([t[:1] == b" " for t in self.tokens])
+        self.numbers = np.arange(len(self.tokens)).astype(object)  # one integer object for each id, however often it is remembered
+        self.lengths, self.shown = self.length.tolist(), [f",{i}" for i in range(len(self.tokens))]
+
+    def __missing__(self, window: tuple[int, ...]) -> tuple[str, bytes] | None:
+        shift, length, shown, tokens = self.shift, self.lengths, self.shown, self.tokens
+        links, groups, a, b, a_bytes, b_bytes = [], "", "", "", b"", b""
+        ahead = 0  # bytes by which the tokens of the first vocabulary are ahead of the second's
+        for token in window:
+            if token < shift:
+                if not ahead and a:
+                    groups += f"{a[1:]}|{b[1:]};"
+                    a = b = ""
+                elif b:
+                    links.append(token << 32 | in_b)
+                in_a = token
+                a += shown[token]
+                ahead += length[token]
+                a_bytes += tokens[token]
+            else:
+                in_b = token - shift
+                links.append(in_a << 32 | in_b)
+                b += shown[in_b]
+                ahead -= length[token]
+                b_bytes += tokens[token]
+        found = (f"{groups}{a[1:]}|{b[1:]}", array("q", links).tobytes()) if a_bytes == b_bytes else None
+        if len(self) < REMEMBERED and len(window) <= WINDOW_TOKENS:
             self[window] = found
         return found
 
-    def align(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
-        """Tokens of both, groups, the groups as text, and the packed ids of each link; all empty if bytes differ."""
-        whole = " " + text
-        ids = tuple(self.encode_a(whole)), tuple(self.encode_b(text))
-        data = whole.encode()
-        if not text or any(b"".join(map(t.__getitem__, i)) != data for t, i in zip(self.tokens, ids)):
-            return 0, 0, 0, "", np.empty(0, np.int64)
-        a, b = map(np.array, ids)
-        a_ends, b_ends = self.length[0][a].cumsum(), self.length[1][b].cumsum()
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """For each text: tokens of both, groups, the groups as text, and the packed ids of each link.
+
+        All are empty if the bytes of the tokens aren't those of the text.
+        """
+        both = [[np.array(self.encode_a(" " + t)) for t in texts], [np.array(self.encode_b(t), np.int64) + self.shift for t in texts]]
+        size = [[int(self.length[ids].sum()) for ids in side] for side in both]
+        fits = [bool(t) and x == y for t, x, y in zip(texts, *size)]
+        if not any(fits):
+            yield from (NOTHING for _ in texts)
+            return
+        # From here on the texts that fit are one row of tokens, with a cut after each text.
+        (a, a_last), (b, b_last) = ((np.concatenate(kept), np.cumsum([len(ids) for ids in kept]))
+                                    for kept in ([ids for ids, f in zip(side, fits) if f] for side in both))
+        a_ends, b_ends = self.length[a].cumsum(), self.length[b].cumsum()
         at = b_ends.searchsorted(a_ends)
         shared = b_ends[at] == a_ends
-        i, j = np.flatnonzero(shared) + 1, at[shared] + 1
-        anchor = np.ones(len(i), bool)
-        anchor[:-1] = self.spaced[0][a[i[:-1]]] & self.spaced[1][b[j[:-1]]]
-        ends = i[anchor].tolist(), j[anchor].tolist()
-        windows = [self[ids[0][p:q], ids[1][r:s]] for p, q, r, s in zip([0, *ends[0]], ends[0], [0, *ends[1]], ends[1])]
-        return len(a), len(b), len(i), ";".join([w[0] for w in windows]), np.frombuffer(b"".join([w[1] for w in windows]), np.int64)
+        i, j = shared.nonzero()[0] + 1, at[shared] + 1
+        cut = np.ones(len(i), bool)
+        cut[:-1] = self.spaced[a[i[:-1]]] & self.spaced[b[j[:-1]]]
+        last = i.searchsorted(a_last)
+        cut[last] = True
+        merged = np.full(len(a) + len(b), -1)
+        merged[0] = a[0]
+        merged[np.arange(2, len(a) + 1) + at[:-1]] = a[1:]
+        merged[merged < 0] = b
+        ids, ends = tuple(self.numbers[merged]), (i + j)[cut].tolist()
+        windows = [self[ids[p:q]] for p, q in zip([0, *ends], ends)]
+        counts = zip(*(np.diff(x, prepend=0).tolist() for x in (a_last, b_last, last + 1, cut.cumsum()[last])))
+        done = 0
+        for f in fits:
+            if not f:
+                yield NOTHING
+                continue
+            *sizes, n = next(counts)
+            own, done = windows[done:done + n], done + n
+            yield NOTHING if None in own else (*sizes, ";".join([w[0] for w in own]), np.frombuffer(b"".join([w[1] for w in own]), np.int64))
+
+
+def _blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about ``BLOCK`` characters, so that few tokens are held at a time."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text.as_py() or "")
+        size += len(block[-1])
+        if size >= BLOCK:
+            yield block
+            block, size = [], 0
+    yield block
 
 
 def _align(first: list[bytes], second: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(first, second)
-        for b in batches:
-            sizes, groups, links = [], [], []
-            for text in b.column(b.num_columns - 1):
-                *counts, shown, packed = aligner.align(text.as_py() or "")
-                sizes.append((*counts, len(packed)))
-                groups.append(shown)
-                links.append(np.unique(packed, return_counts=True))
-            pairs, n = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*links) if links else ((), ())))
-            ends = np.cumsum([0, *[len(x) for x, _ in links]])
-            structs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], ["a", "b", "n"])
-            columns = np.array(sizes, np.int64).reshape(-1, 4).T
-            yield pa.record_batch([*b.columns[:-1], *map(pa.array, columns), pa.array(groups, pa.string()),
-                                   pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)], names=[*b.schema.names[:-1], *ADDED])
+        for batch in batches:
+            row = 0
+            for texts in _blocks(batch.column(batch.num_columns - 1)):
+                found = list(aligner.align(texts))
+                links = [np.unique(packed, return_counts=True) for *_, packed in found]
+                pairs, n = (np.concatenate([np.empty(0, np.int64), *x]) for x in (zip(*links) if links else ((), ())))
+                structs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (pairs >> 32, pairs & 0xFFFFFFFF, n)], ["a", "b", "n"])
+                ends = np.cumsum([0, *[len(x) for x, _ in links]])
+                sizes = np.array([(*f[:3], len(f[4])) for f in found], np.int64).reshape(-1, 4).T
+                yield pa.record_batch([*batch.slice(row, len(texts)).columns[:-1], *map(pa.array, sizes), pa.array([f[3] for f in found], pa.string()),
+                                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), structs)], names=[*batch.schema.names[:-1], *ADDED])
+                row += len(texts)
     return run
 
 
