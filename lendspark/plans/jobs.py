@@ -491,14 +491,25 @@ def integrity_report(spark: SparkSession, root: str, out_root: str | None = None
     return NJ.integrity_report(_t(spark, root), out_root or work_dir(spark, "integrity"))
 
 
-def catalog_maintenance_batch(spark: SparkSession, root: str) -> DataFrame:
-    """All maintenance requests applied by route; changed master tables published."""
-    return DK.catalog_maintenance_batch(_t(spark, root), work_dir(spark, "catalog"))
+def catalog_maintenance_batch(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """All requests about the catalog and the borrowers, applied in one order; the changed rows are written."""
+    return DK.catalog_maintenance_batch(_t(spark, root), out_root or work_dir(spark, "catalog"))
 
 
-def process_desk_requests(spark: SparkSession, root: str) -> DataFrame:
-    """The whole write workload applied by route; outcomes, audit rows and a new snapshot."""
-    return DK.process_desk_requests(_t(spark, root), work_dir(spark, "desk"))
+def process_desk_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every request of every route, applied in one order; outcomes, changed rows and audit rows are written."""
+    return DK.process_desk_requests(_t(spark, root), out_root or work_dir(spark, "desk"))
+
+
+def desk_audit_log(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The stored audit log after the whole request log. ``out_root`` keeps it; by default each run starts a new one."""
+    log = DK.desk_audit_log(_t(spark, root), out_root or work_dir(spark, "audit"))
+    return log.select("log_id", "seq", "table_name", "action", "record_id", "changed_by", "details", "changed_at")
+
+
+def snapshot_diff(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Every record that the request log inserts, updates or deletes."""
+    return DK.requests_diff(_t(spark, root), out_root or work_dir(spark, "diff"))
 
 
 def seed_history_load(spark: SparkSession, root: str) -> DataFrame:

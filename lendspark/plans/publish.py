@@ -38,6 +38,12 @@ def current_version(spark: SparkSession, out_root: str, label: str) -> str | Non
     return row.v if row else None
 
 
+def committed_versions(spark: SparkSession, out_root: str, label: str) -> list[str]:
+    """Paths of all committed versions with ``label``, oldest first: one for each run of the job."""
+    commits = read_if_written(spark, f"{out_root.rstrip('/')}/{COMMITS}")
+    return [] if commits is None else [r.version for r in commits.filter(F.col("label") == label).orderBy("committed_at").collect()]
+
+
 def publish(spark: SparkSession, out_root: str, label: str, outputs: dict[str, DataFrame]) -> str:
     """Write every output under a new version folder, then commit the version; returns its path."""
     version = new_version_path(out_root, label)

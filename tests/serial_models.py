@@ -216,7 +216,7 @@ class Desk:
         return None
 
     def book_create(self, r):
-        b = dict(r["book"])
+        b = defaultdict(lambda: None, r["book"] or {})
         if not (10 <= len(b["isbn"] or "") <= 20 and 1 <= len(b["title"] or "") <= 200 and (b["total_copies"] if b["total_copies"] is not None else -1) >= 0
                 and (b["price"] if b["price"] is not None else -1) >= 0 and b["category_id"] is not None and b["publisher_id"] is not None):
             return "INVALID_REQUEST"
@@ -273,7 +273,7 @@ class Desk:
         return "DELETED"
 
     def student_create(self, r):
-        s = dict(r["student"])
+        s = defaultdict(lambda: None, r["student"] or {})
         size = lambda f, lo, hi: lo <= len(s[f] or "") <= hi
         if not (size("roll_number", 2, 30) and size("full_name", 2, 100) and size("phone", 7, 15) and EMAIL.match(s["email"] or "")
                 and (s["semester"] is None or 1 <= s["semester"] <= 12)):
