@@ -20,7 +20,7 @@ from lendspark.llm.byte_bpe import SPLIT, byte_characters
 from lendspark.llm.tables import small_side, written
 
 # Most windows that a worker remembers, and most tokens of one.
-REMEMBERED, WINDOW_TOKENS = 300_000, 64
+REMEMBERED, WINDOW_TOKENS = 400_000, 64
 # Characters of text that are aligned together.
 BLOCK = 500_000
 ADDED = {"n_a": "long", "n_b": "long", "n_groups": "long", "n_links": "long", "groups": "string",
@@ -98,7 +98,8 @@ class Aligner(dict):
 
         All are empty if the bytes of the tokens aren't those of the text.
         """
-        both = [[np.array(self.encode_a(" " + t)) for t in texts], [np.array(self.encode_b(t), np.int64) + self.shift for t in texts]]
+        numbers = lambda ids: np.frombuffer(array("i", ids), np.int32)  # faster than np.array for a long list
+        both = [[numbers(self.encode_a(" " + t)) for t in texts], [numbers(self.encode_b(t)) + self.shift for t in texts]]
         size = [[int(self.length[ids].sum()) for ids in side] for side in both]
         fits = [bool(t) and x == y for t, x, y in zip(texts, *size)]
         if not any(fits):

@@ -7,12 +7,12 @@ with the least mean cost per word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ TEXTS, WORDS, GRAMS = 5_000, 50_000, 10_000
 ABSENT = 1.0
 # Words whose costs a worker remembers before it starts afresh.
 REMEMBERED = 400_000
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 
 
 class LanguageModel(NamedTuple):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
               .agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1 and first is not null").drop("n"))
     rows = pages.join(small_side(written(shared, "shared-payloads")), "payload_digest", "left")
     again = F.coalesce(~F.col("id").eqNullSafe(F.col("first")) & F.col("first").isNotNull(), F.lit(False))
-    name = lambda c: F.concat(F.lit(_ID), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    archive = f"{_ID}{uuid.uuid4()}:"  # the same page may also lie in other archives
+    name = lambda c: F.concat(F.lit(archive), F.coalesce(F.col(c).cast("string"), F.lit("")))
     register(pages.sparkSession)
     (rows.select(name("id").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
                  F.when(again, name("first")).alias("refers_to"), "payload_digest", "payload_bytes",
@@ -39,7 +42,7 @@ def archive_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 def read_archive(spark, path: str) -> DataFrame:
     """The records of an archive of pages with ``page_id`` and ``refers_to`` as page ids."""
     register(spark)
-    page = lambda c: F.substring(c, len(_ID) + 1, 20).try_cast("long")
+    page = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return (spark.read.format("warc").load(path)
             .select(page("record_id").alias("page_id"), "record_type", "target_uri", page("refers_to").alias("refers_to"),
                     "payload_digest", "payload_bytes", "payload"))

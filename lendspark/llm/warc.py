@@ -10,6 +10,7 @@ The storage is any that ``pyarrow.fs`` opens by URI, shared by all machines.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import gzip
 import io
 import re
@@ -27,6 +28,8 @@ SCHEMA = ("record_id string, record_type string, target_uri string, refers_to st
           "payload_bytes long, payload binary")
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
+# Ids stand in angle brackets in a file, and without them in a table.
+IDS = "record_id", "refers_to"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Records and bytes of payload that go to Spark in one batch.
 BATCH_RECORDS, BATCH_BYTES = 2_000, 16 << 20
@@ -47,21 +50,25 @@ def format_record(row: dict) -> bytes:
     length = len(payload) if row["payload_bytes"] is None else row["payload_bytes"]
     revisit = row["record_type"] == "revisit"
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode()
-    head = ["WARC/1.1", f"Content-Length: {len(block) + (0 if revisit else len(payload))}",
+    head = ["WARC/1.1", f"WARC-Date: {dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}", f"Content-Length: {len(block) + (0 if revisit else len(payload))}",
             "Content-Type: application/http; msgtype=response"]
     values = dict(row, payload_digest=row["payload_digest"] and "sha1:" + base64.b32encode(bytes.fromhex(row["payload_digest"])).decode())
+    values |= {c: f"<{values[c]}>" for c in IDS if values[c] is not None}
     head += [f"{name}: {_one_line(values[c])}" for c, name in HEADERS.items() if values[c] is not None]
     head += [f"WARC-Profile: {REVISIT_PROFILE}"] * revisit
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + (b"" if revisit else payload) + b"\r\n\r\n"
 
 
-def _head(stream: io.BufferedIOBase) -> dict[str, str]:
-    """Header lines up to the blank one, by lower-case name."""
+def _head(stream: io.BufferedIOBase, within: int = 1 << 62) -> tuple[dict[str, str], int]:
+    """Header lines up to the blank one, by lower-case name, and what is left of ``within`` bytes after them."""
     out = {}
-    while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
+    while within and (line := stream.readline(within)):
+        within -= len(line)
+        if line in (b"\r\n", b"\n"):
+            break
         name, _, value = line.decode("utf-8", "replace").partition(":")
         out[name.strip().lower()] = value.strip()
-    return out
+    return out, within
 
 
 def read_records(stream: io.BufferedIOBase, wanted=lambda record: True, payloads: bool = True) -> Iterator[dict]:
@@ -74,23 +81,23 @@ def read_records(stream: io.BufferedIOBase, wanted=lambda record: True, payloads
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {line[:40]!r}")
-        head = _head(stream)
+        head, _ = _head(stream)
         length = int(head["content-length"])
         row = {c: head.get(name.lower()) for c, name in HEADERS.items()}
         if (digest := row["payload_digest"]) and digest.startswith("sha1:") and len(digest) == 37:
             row["payload_digest"] = base64.b32decode(digest[5:]).hex()
+        row |= {c: row[c].removeprefix("<").removesuffix(">") for c in IDS if row[c]}
         if not wanted(row):
             stream.seek(length, 1)
             continue
         row |= {"payload_bytes": length, "payload": None}
-        http = head.get("content-type", "").startswith("application/http")
-        block = stream if not http else io.BytesIO(stream.read(length))
-        if http:
-            block.readline()
-            row["payload_bytes"] = int(_head(block).get("content-length") or length - block.tell())
+        if head.get("content-type", "").startswith("application/http"):
+            http, length = _head(stream, length)
+            stated = http.get("content-length", "")
+            row["payload_bytes"] = int(stated) if stated.isdecimal() else length
         if payloads and row["record_type"] != "revisit":
-            row["payload"] = block.read(row["payload_bytes"])
-        elif not http:
+            row["payload"] = stream.read(length)[:row["payload_bytes"]]
+        else:
             stream.seek(length, 1)
         yield row
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import random
+import re
 
 from pyspark.sql import functions as F
 
 from lendspark.llm.nearest import top_scores
 from lendspark.llm.page_archive import archive_pages, read_archive
 from lendspark.llm.preferences import preference_pairs
-from lendspark.llm.warc import register
+from lendspark.llm.warc import format_record, read_records, register
 
 
 def test_pages_come_back_and_copies_are_stored_once(spark, tmp_path):
@@ -27,10 +29,21 @@ def test_pages_come_back_and_copies_are_stored_once(spark, tmp_path):
     register(spark)
     records = spark.read.format("warc").option("payloads", "false").load(path)
     revisits = records.where("record_type = 'revisit'").collect()
-    assert {r.record_id for r in revisits} == {"urn:page:1", "urn:page:2"}
+    assert {r.record_id.rpartition(":")[2] for r in revisits} == {"1", "2"}
     assert records.where(F.col("target_uri").startswith("http")).count() == 1
 
 
+def test_records_have_the_required_headers_and_bad_lengths_are_survived():
+    row = {"record_id": "urn:a:1", "record_type": "response", "target_uri": None, "refers_to": None, "payload_digest": None, "payload_bytes": None, "payload": b"text"}
+    data = format_record(row)
+    head = data.partition(b"\r\n\r\n")[0].decode()
+    assert re.search(r"^WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r?$", head, re.M) and "WARC-Record-ID: <urn:a:1>" in head
+    bad = data.replace(b"Content-Length: 4\r", b"Content-Length: x\r")  # corrupted for the test
+    found = [list(read_records(io.BytesIO(bad + data), payloads=p)) for p in (True, False)]
+    assert [[r["payload"] for r in f] for f in found] == [[b"text"] * 2, [None] * 2]
+    assert {r["payload_bytes"] for f in found for r in f} == {4}
+
+
 def test_best_scores_match_all_pairs(spark):
     rng = random.Random(3)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(6)]) for i in range(300)]

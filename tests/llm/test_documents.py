@@ -186,3 +186,8 @@ def test_licenses_are_found_with_small_changes_only(spark):
     assert sorted((r.doc_id, r.n_matched) for r in got) == [(1, 30), (2, 28), (5, 30), (5, 30)]
     span = next(r for r in got if r.doc_id == 1).spans[0]
     assert docs[0][1][span.start:span.end] == template
+
+
+def test_texts_without_letters_have_no_language(spark):
+    docs = spark.createDataFrame([(1, "un deux"), (2, "10² ½ Ⅷ ①"), (3, "_ 7 .")], "doc_id long, text string").withColumn("lang", F.lit("fr"))
+    assert {r.doc_id: r.lang_pred for r in identify(docs, train(docs)).collect()} == {1: "fr", 2: "und", 3: "und"}
