@@ -7,6 +7,7 @@ with the least mean cost per word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,7 +27,13 @@ TEXTS, WORDS, GRAMS = 5_000, 50_000, 10_000
 ABSENT = 1.0
 # Words whose costs a worker remembers before it starts afresh.
 REMEMBERED = 400_000
-_LETTERS = regex.compile(r"\p{L}+")
+# The quick pattern also takes numerals such as ² and Ⅷ for letters; texts with these are split by the exact one.
+_QUICK, _LETTERS = re.compile(r"[^\W\d_]+"), regex.compile(r"\p{L}+")
+
+
+def _words(text: str) -> list[str]:
+    found = _QUICK.findall(text)
+    return found if all(map(str.isalpha, found)) else _LETTERS.findall(text)
 
 
 class LanguageModel(NamedTuple):
@@ -128,7 +135,7 @@ def _identify(model: LanguageModel):
         for b in batches:
             found, scores = [], []
             for text in b.column(b.num_columns - 1):
-                words = _LETTERS.findall((text.as_py() or "").lower()) if model.languages else []
+                words = _words((text.as_py() or "").lower()) if model.languages else []
                 if not words:
                     found.append(UNDETERMINED)
                     scores.append(0.0)
