@@ -2,6 +2,7 @@
 
 Tables are admitted parents first. Within a table the outcome is that of inserting its rows one at a time by
 primary key: a refused row holds no key against later ones, and rows that refer to it are refused as well.
+Different rows under one primary key are tried in the order of a hash of their values, so reruns agree.
 """
 
 from __future__ import annotations
@@ -9,10 +10,10 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendspark.functions.text import ci
+from lendspark.functions.text import ci, norm_enum
 from lendspark.operators.integrity import FOREIGN_KEYS, UNIQUE_KEYS, record_key, row_rules
 from lendspark.plans.publish import commit, new_version_path
 from lendspark.session import write_and_read
@@ -26,19 +27,28 @@ REFUSED = "refused"
 
 
 def _without_repeats(t: Tables, table: str) -> DataFrame:
-    views = {"book_issues": "ledger", "fine_payments": "payments"}
-    return getattr(t, views[table]) if table in views else t.table(table).distinct()
+    rows = t.table(table)
+    return (rows.withColumn("status", norm_enum(F.col("status"))) if table == "book_issues" else rows).distinct()
 
 
-def _key_clashes(rows: DataFrame, key: str, columns: list[str], scratch: str) -> DataFrame:
-    """Keys of the ``rows`` that repeat a unique value of a row admitted before them.
+def _unique_values(table: str) -> Column:
+    """The values that no other row of the table may have, each with the name of its key; NULL where a part is NULL."""
+    def whole(columns: list[str]) -> Column:
+        return reduce(and_, [F.col(c).isNotNull() for c in columns])
 
-    ``rows`` hold ``key``, ``columns`` and ``_sound`` (false when the row will be refused anyway). Only rows that
-    share a value take part. In each pass, those that come first for all their values are admitted and
-    everything that clashes with them is settled; the passes end when no row is left.
+    keys = [(",".join(PRIMARY_KEYS[table]), ci(F.when(whole(PRIMARY_KEYS[table]), record_key(table))))]
+    keys += [(c, ci(F.col(c))) for name, (c,) in UNIQUE_KEYS if name == table]
+    return F.array(*[F.struct(F.lit(name).alias("kind"), value.alias("value")) for name, value in keys])
+
+
+def _key_clashes(rows: DataFrame, scratch: str) -> DataFrame:
+    """The ``id`` of each of the ``rows`` that repeats a unique value of a row admitted before it.
+
+    ``rows`` hold ``id``, which gives their order, ``values`` and ``_sound`` (false when the row will be refused
+    anyway). Only rows that share a value take part. In each pass, those that come first for all their values are
+    admitted and everything that clashes with them is settled; the passes end when no row is left.
     """
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), ci(F.col(c)).alias("value")) for c in columns]))
-    held = rows.select(F.col(key).alias("id"), "_sound", values.alias("v")).select("id", "_sound", "v.kind", "v.value").where("value is not null")
+    held = rows.select("id", "_sound", F.explode("values").alias("v")).select("id", "_sound", "v.kind", "v.value").where("value is not null")
     same = ["kind", "value"]
     shared = held.groupBy(*same).agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
     contested = write_and_read(held.join(shared.select(*same), same), f"{scratch}/contested")
@@ -52,18 +62,17 @@ def _key_clashes(rows: DataFrame, key: str, columns: list[str], scratch: str) ->
         left = write_and_read(left.join(settled, "id", "left_anti"), f"{scratch}/left-{step}")
         step += 1
     if admitted is None:
-        return contested.select(F.col("id").alias(key)).limit(0)
+        return contested.select("id").limit(0)
     holders = admitted.select(F.col("id").alias("holder"), *same)
-    return contested.join(holders, same).where("holder < id").select(F.col("id").alias(key)).distinct()
+    return contested.join(holders, same).where("holder < id").select("id").distinct()
 
 
 def quarantine_load(t: Tables, out_root: str) -> DataFrame:
     """Admit or refuse every row of the exports; returns (table_name, record_key, reason) per refused row.
 
     The reason is the first that applies: INVALID_ROW (a row rule is broken), DUPLICATE_KEY (an admitted row
-    has the same unique value) or BAD_REFERENCE (a reference names no admitted row). Exact repeats are dropped
-    first; primary keys are then taken to be unique. Publishes the admitted tables, and the refused rows of
-    each table in full with their reason.
+    has the same primary key or unique value) or BAD_REFERENCE (a reference names no admitted row). Exact repeats
+    are dropped first. Publishes the admitted tables, and the refused rows of each table in full with their reason.
     """
     version = new_version_path(out_root, "load")
     admitted: dict[str, DataFrame] = {}
@@ -78,15 +87,12 @@ def quarantine_load(t: Tables, out_root: str) -> DataFrame:
                 known = admitted[parent].select(F.col(parent_key).alias(column), F.lit(True).alias(f"_known_{column}"))
                 rows = rows.join(known, column, "left")
                 found = found & (F.col(column).isNull() | F.col(f"_known_{column}").isNotNull())
-        rows = rows.select(*columns, valid.alias("_valid"), found.alias("_found"))
-        clash = F.lit(False)
-        unique = [c for name, (c,) in UNIQUE_KEYS if name == table]
-        if unique:
-            key = PRIMARY_KEYS[table][0]
-            candidates = rows.where("_valid").withColumn("_sound", F.col("_found"))
-            rows = rows.join(_key_clashes(candidates, key, unique, f"{version}/_keys/{table}").withColumn("_clash", F.lit(True)), key, "left")
-            clash = F.col("_clash").isNotNull()
-        reason = F.when(~F.col("_valid"), "INVALID_ROW").when(clash, "DUPLICATE_KEY").when(~F.col("_found"), "BAD_REFERENCE")
+        place = F.struct(*PRIMARY_KEYS[table], F.xxhash64(*columns).alias("hash"))
+        rows = rows.select(*columns, valid.alias("_valid"), found.alias("_found"), place.alias("id"))
+        candidates = rows.where("_valid").select("id", F.col("_found").alias("_sound"), _unique_values(table).alias("values"))
+        clashes = _key_clashes(candidates, f"{version}/_keys/{table}").withColumn("_clash", F.lit(True))
+        rows = rows.join(clashes, "id", "left")
+        reason = F.when(~F.col("_valid"), "INVALID_ROW").when(F.col("_clash"), "DUPLICATE_KEY").when(~F.col("_found"), "BAD_REFERENCE")
         judged = write_and_read(rows.select(*columns, reason.alias("reason")), f"{version}/_judged/{table}")
         admitted[table] = write_and_read(judged.where("reason is null").drop("reason"), f"{version}/{table}")
         refused = write_and_read(judged.where("reason is not null"), f"{version}/{REFUSED}/{table}")

@@ -13,7 +13,7 @@ from lendspark.session import work_dir
 from lendspark.sources.schemas import PRIMARY_KEYS
 from lendspark.sources.tables import Tables
 
-from .builders import book, loan, student, tables
+from .builders import D, M, book, loan, student, tables
 
 
 def _folded(v):
@@ -84,3 +84,21 @@ def test_chains_of_clashes_and_dependents(spark):
     for check in (check_unique, check_foreign_keys, check_row_rules):
         assert check(loaded).isEmpty()
     assert [r.email for r in spark.read.parquet(f"{version}/refused/students").where("student_id = 2").collect()] == ["A@x.org "]
+
+
+def test_different_rows_under_one_primary_key(spark):
+    """Made-up clashes: of two different rows with one key, one is admitted and the other kept in the quarantine."""
+    t = tables(
+        spark, categories=[{"category_id": 1, "category_name": "A"}], publishers=[{"publisher_id": 1, "publisher_name": "P"}],
+        books=[book(1, total=3), book(1, total=4)], students=[student(1), student(1, phone="5"), student(1, phone="5")],
+        book_issues=[loan(1, 1, 1), loan(1, 1, 1, due=D(2025, 12, 20)), loan(2, 1, 1), loan(2, 1, 1, status=" Issued")],
+        fine_payments=[{"payment_id": 1, "issue_id": 1, "amount_paid": M(n)} for n in ("5.00", "6.00", "-1.00")])
+    out = work_dir(spark, "admission-test")
+    assert sorted(tuple(r) for r in quarantine_load(t, out).collect()) == [
+        ("book_issues", "1", "DUPLICATE_KEY"), ("books", "1", "DUPLICATE_KEY"), ("fine_payments", "1", "DUPLICATE_KEY"),
+        ("fine_payments", "1", "INVALID_ROW"), ("students", "1", "DUPLICATE_KEY")]
+    version = current_version(spark, out, "load")
+    for name, given in (("books", 2), ("students", 2), ("book_issues", 3), ("fine_payments", 3)):
+        admitted, refused = (spark.read.parquet(f"{version}/{part}{name}") for part in ("", "refused/"))
+        assert admitted.count() + refused.count() == given
+    assert check_unique(t.replace(**{n: spark.read.parquet(f"{version}/{n}") for n in ORDER})).isEmpty()
