@@ -110,6 +110,63 @@ def run_audit_log(payments: DataFrame, out: str) -> DataFrame:
         "record_id long, table_name string, action string, changed_by string, details string").parquet(f"{out}/audit_log")
 
 
+# Requests in order -----------------------------------------------------------------------------
+
+LANDED = "seq long, route string, issue_id long, amount decimal(8,2), admin_id long"
+
+
+def _waiting_before(spark: SparkSession, out: str, step: int | None = None) -> tuple[DataFrame | None, int]:
+    """What waited after the last step (before ``step``), and that step's number, -1 if there was none."""
+    rows = read_if_written(spark, f"{out}/waiting")
+    if rows is None:
+        return None, -1
+    earlier = rows if step is None else rows.where(F.col("step") < step)
+    last = earlier.agg(F.max("step")).first()[0]
+    return (None, -1) if last is None else (rows.where(F.col("step") == last).drop("step"), last)
+
+
+def _release(spark: SparkSession, out: str, step: int, rows: DataFrame, mark: int) -> None:
+    """Pass on the requests among ``rows`` up to ``mark`` and keep the others, with one row that holds the mark."""
+    due = (F.col("seq") <= mark) & F.col("route").isNotNull()
+    rows.where(due).write.mode("overwrite").parquet(f"{out}/released/step={step}")
+    marker = spark.createDataFrame([(mark, None, None, None, None)], LANDED)
+    rows.where(F.col("seq") > mark).unionByName(marker).write.mode("overwrite").parquet(f"{out}/waiting/step={step}")
+
+
+def run_in_order(requests: DataFrame, out: str, complete: bool) -> DataFrame:
+    """Pass on streamed requests in the order of their numbers, however they arrive; returns them as a stream.
+
+    The log numbers its requests 1, 2, 3 and so on. A request waits until all with lower numbers have arrived, also
+    from one run to the next. ``complete`` says that the log has ended: what still waits is then passed on, and
+    a request that comes later all the same follows at once. Each request is passed on once, however often it is
+    delivered. Each micro-batch writes what it passes on and what waits under its own number, from what waited
+    before it, so that a repeated micro-batch replaces its own output.
+    """
+    spark = requests.sparkSession
+
+    def sink(df: DataFrame, epoch: int) -> None:
+        step = 2 * epoch
+        waiting, _ = _waiting_before(df.sparkSession, out, step)
+        before = 0 if waiting is None else waiting.agg(F.min("seq")).first()[0]
+        start = df.sparkSession.createDataFrame([(0, None, None, None, None)], LANDED) if waiting is None else waiting
+        df.persist()
+        rows = df.unionByName(start)
+        # The mark moves to the first number from the old mark on whose successor is missing.
+        numbers = rows.select("seq").where(F.col("seq") >= before)
+        ends = numbers.join(numbers.select((F.col("seq") - 1).alias("seq")), "seq", "left_anti")
+        _release(df.sparkSession, out, step, rows, ends.agg(F.min("seq")).first()[0])
+        df.unpersist()
+
+    columns = [c.split()[0] for c in LANDED.split(", ")]
+    _run(requests.select(*columns).dropDuplicates(["seq"]), "append", f"{out}/_checkpoint", sink)
+    if complete:
+        waiting, step = _waiting_before(spark, out)
+        # Even steps are micro-batches; the odd one after them is the end of the log.
+        if waiting is not None and step % 2 == 0:
+            _release(spark, out, step + 1, waiting, waiting.agg(F.max("seq")).first()[0])
+    return spark.readStream.schema(LANDED).parquet(f"{out}/released/*")
+
+
 # Fine payments ---------------------------------------------------------------------------------
 
 PAY_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("issue_id", T.LongType()),
@@ -126,24 +183,15 @@ def payment_decider():
     def decide(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         """One loan's payments of a micro-batch in seq order against the balance carried in state."""
         rows = pd.concat(list(batches)).sort_values("seq")
-        known = key[0] is not None and not (pd.isna(rows["balance0_cents"]).all())
-        bal = None
-        if known:
-            bal = int(state.get[0]) if state.exists else int(rows["balance0_cents"].dropna().iloc[0])
+        bal = int(state.get[0] if state.exists else rows["balance0_cents"].iloc[0])
         out = []
         for r in rows.itertuples(index=False):
             amt = None if pd.isna(r.amount_cents) else int(r.amount_cents)
-            if not known:
-                out.append((r.seq, r.issue_id, amt, "LOAN_NOT_FOUND", None, False, r.admin_id))
-            elif amt is None or amt <= 0:
-                out.append((r.seq, r.issue_id, amt, "NON_POSITIVE", bal, False, r.admin_id))
-            elif amt > bal:
-                out.append((r.seq, r.issue_id, amt, "EXCEEDS_BALANCE", bal, False, r.admin_id))
-            else:
+            outcome = "NON_POSITIVE" if amt is None or amt <= 0 else "EXCEEDS_BALANCE" if amt > bal else "OK"
+            if outcome == "OK":
                 bal -= amt
-                out.append((r.seq, r.issue_id, amt, "OK", bal, bal <= 0, r.admin_id))
-        if known:
-            state.update((bal,))
+            out.append((r.seq, r.issue_id, amt, outcome, bal, outcome == "OK" and bal <= 0, r.admin_id))
+        state.update((bal,))
         yield pd.DataFrame(out, columns=columns).astype(
             {"seq": "int64", "issue_id": "Int64", "amount_cents": "Int64", "balance_cents": "Int64", "admin_id": "Int64"})
 
@@ -151,14 +199,21 @@ def payment_decider():
 
 
 def fine_payments_query(requests: DataFrame, balances: DataFrame) -> DataFrame:
-    """Payment decisions per loan with the balance kept in checkpointed state (integer cents)."""
-    req = (requests.filter(F.col("route") == "pay_fine").select("seq", "issue_id", "amount", "admin_id")
-           .dropDuplicates(["seq"]))
+    """Payment decisions per loan with the balance kept in checkpointed state (integer cents).
+
+    ``requests`` come in seq order from one micro-batch to the next. Those that name no known loan need no
+    balance and are refused without being grouped.
+    """
+    req = requests.filter(F.col("route") == "pay_fine")
     bal = balances.select("issue_id", (F.col("balance0") * 100).cast("long").alias("balance0_cents"))
     j = (req.join(bal, "issue_id", "left")
          .select("seq", "issue_id", (F.col("amount") * 100).cast("long").alias("amount_cents"), "balance0_cents", "admin_id"))
-    return j.groupBy("issue_id").applyInPandasWithState(
+    decided = j.where("balance0_cents is not null").groupBy("issue_id").applyInPandasWithState(
         payment_decider(), PAY_OUT, PAY_STATE, "append", GroupStateTimeout.NoTimeout)
+    unknown = j.where("balance0_cents is null").select(
+        "seq", "issue_id", "amount_cents", F.lit("LOAN_NOT_FOUND").alias("outcome"), F.lit(None).cast("long").alias("balance_cents"),
+        F.lit(False).alias("settled"), "admin_id")
+    return decided.unionByName(unknown)
 
 
 def payment_outcomes(decisions: DataFrame) -> DataFrame:
@@ -167,7 +222,11 @@ def payment_outcomes(decisions: DataFrame) -> DataFrame:
                             "outcome", cents("balance_cents").alias("balance_after"), "settled")
 
 
-def run_fine_payments(requests: DataFrame, t: Tables, out: str) -> DataFrame:
+def run_fine_payments(requests: DataFrame, t: Tables, out: str, complete: bool = True) -> DataFrame:
+    """Decide streamed fine payments in seq order, whatever order they arrive in.
+
+    With ``complete`` false the log goes on: payments after a missing number wait for it, also over several runs.
+    """
     def sink(df: DataFrame, epoch: int) -> None:
         df.persist()
         df.write.mode("overwrite").parquet(f"{out}/decisions/epoch={epoch}")
@@ -176,7 +235,8 @@ def run_fine_payments(requests: DataFrame, t: Tables, out: str) -> DataFrame:
                  F.col("admin_id").alias("collected_by"))
          .write.mode("overwrite").parquet(f"{out}/accepted_payments/epoch={epoch}"))
         df.unpersist()
-    _run(fine_payments_query(requests, loan_balances(t)), "append", f"{out}/_checkpoint", sink)
+    ordered = run_in_order(requests, f"{out}/in_order", complete)
+    _run(fine_payments_query(ordered, loan_balances(t)), "append", f"{out}/_checkpoint", sink)
     spark = requests.sparkSession
     rows = read_if_written(spark, f"{out}/decisions")
     if rows is None:

@@ -13,6 +13,7 @@ from lendspark.operators import requests as Q
 from lendspark.sources.tables import Tables
 from lendspark.streaming import jobs as S
 
+from .builders import M, frame, loan, request, tables
 from .compare import rows
 
 
@@ -75,13 +76,37 @@ def test_audit_stream_once_per_payment(spark, sf001):
     assert sorted(rows(got.collect())) == sorted(rows(A.audit_payments(t.payments).collect()))
 
 
-def test_payment_stream_equals_batch(spark, sf001):
+def test_payments_are_decided_in_order_however_they_arrive(spark, sf001):
+    """The log comes shuffled over four deliveries and two runs; what comes after a missing number waits for it."""
     t = Tables.load(spark, sf001)
-    folder = _stream_dir(spark, t.api_requests, "seq", parts=4)
-    _copy_in(t.api_requests.filter(F.col("seq") % 9 == 0).filter(F.col("seq") > 3000), folder, "z-redelivered")
-    got = S.run_fine_payments(S.folder_stream(spark, f"{folder}/in/*", "api_requests", max_files=1), t, f"{folder}/out")
-    exp = C.pay_fines(t).outcomes
-    assert sorted(rows(got.collect())) == sorted(rows(exp.collect()))
+    folder = tempfile.mkdtemp(prefix="lendspark-stream-")
+    part = F.pmod(F.hash("seq"), F.lit(4))
+    for i in range(3):
+        _copy_in(t.api_requests.filter(part == i), folder, f"part{i}")
+    arrive = lambda: S.folder_stream(spark, f"{folder}/in/*", "api_requests", max_files=1)
+    first_missing = t.api_requests.filter(part == 3).agg(F.min("seq")).first()[0]
+    early = S.run_fine_payments(arrive(), t, f"{folder}/out", complete=False)
+    assert early.filter(F.col("seq") >= first_missing).isEmpty()
+    _copy_in(t.api_requests.filter(part == 3), folder, "late")
+    _copy_in(t.api_requests.filter(F.col("seq") % 9 == 0), folder, "z-redelivered")
+    expected = sorted(rows(C.pay_fines(t).outcomes.collect()))
+    assert sorted(rows(S.run_fine_payments(arrive(), t, f"{folder}/out", complete=False).collect())) == expected
+    assert sorted(rows(S.run_fine_payments(arrive(), t, f"{folder}/out").collect())) == expected
+
+
+def test_gaps_in_a_complete_log_hold_nothing_back(spark):
+    """Made-up payments: 2 and 4 never come while the log is open; 2 comes after its end and is decided then."""
+    t = tables(spark, book_issues=[loan(1, 1, 1, fine_amount=M("10.00"))])
+    folder = tempfile.mkdtemp(prefix="lendspark-stream-")
+
+    def pay(name: str, *seqs: int) -> dict:
+        log = [request(n, "pay_fine", issue_id=1 if n < 5 else None, amount=M("4.00")) for n in seqs]
+        _copy_in(frame(spark, "api_requests", log), folder, name)
+        stream = S.folder_stream(spark, f"{folder}/in/*", "api_requests", max_files=1)
+        return {r.seq: r.outcome for r in S.run_fine_payments(stream, t, f"{folder}/out").collect()}
+
+    assert pay("a", 5, 3, 1) == {1: "OK", 3: "OK", 5: "LOAN_NOT_FOUND"}
+    assert pay("b", 2, 3) == {1: "OK", 3: "OK", 5: "LOAN_NOT_FOUND", 2: "EXCEEDS_BALANCE"}
 
 
 def test_request_ingest_matches_validation(spark, sf001):
