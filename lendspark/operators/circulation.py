@@ -28,7 +28,7 @@ from lendspark.functions.rules import MONEY, TOTAL, as_date, is_open, late_fine,
 from lendspark.functions.sequence import assign_ids, row_ranks, running_sums
 from lendspark.functions.settings import Policy, policy_of
 from lendspark.functions.text import norm_enum
-from lendspark.session import cut_lineage
+from lendspark.session import cut_lineage, work_dir, write_and_read
 from lendspark.sources.tables import Tables
 
 DESK_AS_OF = dt.date(2026, 2, 1)
@@ -333,7 +333,8 @@ def return_books(t: Tables, as_of=DESK_AS_OF, policy: Policy | None = None,
                .when(~first_ok, F.lit("STOCK_OVERFLOW"))
                .otherwise(F.lit("OK")))
     fine = late_fine(F.col("due_date"), F.lit(day), p.fine_per_day, p.max_fine_per_book)
-    decided = withk.withColumn("outcome", outcome)
+    # Stored, so that the outcomes, loans and stock moves don't each decide the batch again.
+    decided = write_and_read(withk.withColumn("outcome", outcome), work_dir(t.spark, "returns"))
     is_ok = F.col("outcome") == "OK"
     outcomes = decided.select("seq", "issue_id", "outcome", F.when(is_ok, fine).alias("fine_amount"),
                               F.when(is_ok, fine == 0).alias("fine_paid"))

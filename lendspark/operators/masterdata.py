@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendspark.functions.sequence import assign_ids, last_before, row_ranks, running_min, running_sums
 from lendspark.functions.text import ci, email_ok, length_between, norm_enum, strip
-from lendspark.session import cut_lineage
+from lendspark.session import cut_lineage, work_dir, write_and_read
 from lendspark.sources.tables import Tables, conform
 
 DESK_AS_OF = dt.date(2026, 2, 1)
@@ -241,7 +241,8 @@ def patch_books(t: Tables, with_authors: bool = False) -> PatchBooksResult:
                .when(bad_ref, F.lit("BAD_REFERENCE"))
                .when(F.col("list_error").isNotNull(), F.col("list_error"))
                .otherwise(F.lit("OK")))
-    decided = req.withColumn("outcome", outcome)
+    # Stored, so that the results don't each decide the batch again.
+    decided = write_and_read(req.withColumn("outcome", outcome), work_dir(t.spark, "book-patches"))
     ok = decided.filter(F.col("outcome") == "OK")
     last = [F.max_by(F.struct(F.col(f).alias("v")), F.when(_named(f), F.col("seq"))).alias(f"_{f}") for f in BOOK_FIELDS]
     per_book = ok.groupBy("book_id").agg(*last, F.min(F.when(_named("total_copies"), F.col("total_copies"))).alias("_min_total"))

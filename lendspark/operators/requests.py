@@ -57,12 +57,15 @@ def with_errors(requests: DataFrame) -> DataFrame:
     return requests.withColumn("errors", request_errors()).withColumn("is_valid", F.size("errors") == 0)
 
 
+def verdicts(checked: DataFrame) -> DataFrame:
+    return checked.select("seq", "route", "errors", "is_valid")
+
+
 def validate_requests(t: Tables) -> DataFrame:
     """One row per distinct seq: route, broken rules (sorted) and validity."""
-    return with_errors(t.requests).select("seq", "route", "errors", "is_valid")
+    return verdicts(with_errors(t.requests))
 
 
-def split_requests(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """(valid requests, rejected requests with their errors)."""
-    checked = with_errors(t.requests)
+def split_requests(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid requests, rejected requests with their errors) of requests ``with_errors``."""
     return checked.filter("is_valid").drop("errors", "is_valid"), checked.filter(~F.col("is_valid"))

@@ -18,6 +18,7 @@ from lendspark.operators import masterdata as M
 from lendspark.operators import requests as Q
 from lendspark.operators import sessions as H
 from lendspark.plans.changes import last_log_id, publish_changes, rows_with
+from lendspark.session import work_dir, write_and_read
 from lendspark.sources.tables import Tables
 
 
@@ -168,8 +169,9 @@ def renumber_categories(t: Tables, out_root: str) -> DataFrame:
 
 def validate_requests(t: Tables, out_root: str) -> DataFrame:
     """Write valid requests apart from rejected ones, which keep their errors."""
-    valid, rejected = Q.split_requests(t)
-    return publish_changes(t, out_root, "validation", Q.validate_requests(t), valid=valid, rejected=rejected)
+    checked = write_and_read(Q.with_errors(t.requests), work_dir(t.spark, "validation"))
+    valid, rejected = Q.split_requests(checked)
+    return publish_changes(t, out_root, "validation", Q.verdicts(checked), valid=valid, rejected=rejected)
 
 
 def record_logins(t: Tables, out_root: str) -> DataFrame:
