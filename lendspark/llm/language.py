@@ -13,16 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.llm.tables import written
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
-# Bounds of the model: labelled texts per language, and words and n-grams of each length per language.
-TEXTS, WORDS, GRAMS = 5_000, 50_000, 10_000
+# Bound of the model: labelled texts per language.
+TEXTS = 5_000
 # Cost of a feature for a language that lacks it, above that language's rarest feature.
 ABSENT = 1.0
 # Words whose costs a worker remembers before it starts afresh.
@@ -67,37 +68,28 @@ class _WordCosts(dict):
         return at
 
 
-def _top(counts: DataFrame, group: list[str], most: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("n"), "feature"))
-    return counts.withColumn("_rank", rank).where(F.col("_rank") <= most).drop("_rank")
-
-
-def _costs(rows: list, languages: list[str], costs: list[np.ndarray]) -> dict[str, int]:
+def _costs(counts: pa.Table, languages: list[str], costs: list[np.ndarray]) -> dict[str, int]:
     """Append a row of costs for each feature and return the row numbers."""
-    place = {x: i for i, x in enumerate(languages)}
-    total = np.zeros(len(languages))
-    for r in rows:
-        total[place[r.lang]] += r.n
-    features = {f: i for i, f in enumerate(sorted({r.feature for r in rows}))}
-    found = np.full((len(features), len(languages)), np.nan)
-    for r in rows:
-        found[features[r.feature], place[r.lang]] = -np.log10(r.n / total[place[r.lang]])
+    lang = np.searchsorted(np.array(languages), counts["lang"].to_pylist()).astype(np.int64)
+    n = counts["n"].to_numpy()
+    total = np.bincount(lang, n, len(languages))
+    features = counts["feature"].combine_chunks().dictionary_encode()
+    found = np.full((len(features.dictionary), len(languages)), np.nan)
+    found[features.indices.to_numpy(), lang] = -np.log10(n / total[lang])
     if len(found):
         rarest = np.nan_to_num(np.nanmax(np.vstack([found, np.zeros(len(languages))]), 0))
         found = np.where(np.isnan(found), max(rarest) + ABSENT, found)
     start = sum(map(len, costs))
     costs.append(found.astype(np.float32))
-    return {f: start + i for f, i in features.items()}
+    return {f: start + i for i, f in enumerate(features.dictionary.to_pylist())}
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = TEXTS) -> LanguageModel:
     """Learn a model from the rows with a language and a text.
 
-    At most about ``texts`` different texts of each language are read, picked by hash; all words of these count,
-    and copies of a text count once. The
-    model holds at most ``WORDS`` words and ``GRAMS`` n-grams of each length per language, the most frequent
-    ones, so it fits in every worker. Rows with a null text or language are left out; without any labelled
-    row the model knows no language.
+    At most about ``texts`` different texts of each language are read, picked by hash, and copies of a text count
+    once. The model holds every word and n-gram of these texts, so this bound keeps it small enough for every
+    worker. Rows with a null text or language are left out; without any labelled row the model knows no language.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
     different = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
@@ -109,7 +101,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts
     picked = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
     words = (picked.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]++")).alias("feature")).where("feature <> ''")
              .groupBy("lang", "feature").agg(F.count(F.lit(1)).alias("n")))
-    words = written(_top(words, ["lang"], WORDS), "words")
+    words = written(words, "words")
     padded = F.concat(F.lit(" "), F.col("feature"), F.lit(" "))
 
     def grams(n: int) -> Column:
@@ -120,12 +112,12 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", texts
     every = F.explode(F.flatten(F.array(*[grams(n) for n in range(1, LONGEST_GRAM + 1)])))
     spread = words.repartition(docs.sparkSession.sparkContext.defaultParallelism, "feature")
     pieces = spread.select("lang", "n", every.alias("feature")).groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-    pieces = _top(pieces.withColumn("length", F.length("feature")), ["lang", "length"], GRAMS).collect()
+    pieces = pieces.withColumn("length", F.length("feature")).toArrow()
     costs: list[np.ndarray] = []
-    known = _costs(words.collect(), languages, costs)
+    known = _costs(words.toArrow(), languages, costs)
     short: dict[str, int] = {}
     for n in range(1, LONGEST_GRAM + 1):
-        short |= _costs([r for r in pieces if r.length == n], languages, costs)
+        short |= _costs(pieces.filter(pc.equal(pieces["length"], n)), languages, costs)
     return LanguageModel(languages, known, short, np.concatenate(costs))
 
 
