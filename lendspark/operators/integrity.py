@@ -150,9 +150,22 @@ def all_violations(t: Tables) -> DataFrame:
     return _union([df.select(F.lit(n).alias("check"), *VIOLATION_COLUMNS) for n, df in fam])
 
 
-# Delete rules of the references to staff accounts: (child table, child column, action).
-ADMIN_CHILDREN = [("admin_sessions", "admin_id", "cascade"), ("book_issues", "issued_by", "set_null"),
-                  ("book_issues", "returned_to", "set_null"), ("fine_payments", "collected_by", "set_null")]
+# What becomes of a row when the row that it refers to by this column is deleted.
+DELETE_RULES = {
+    ("admin_sessions", "admin_id"): "cascade",
+    ("book_issues", "issued_by"): "set_null",
+    ("book_issues", "returned_to"): "set_null",
+    ("fine_payments", "collected_by"): "set_null",
+    ("books", "category_id"): "restrict",
+    ("books", "publisher_id"): "restrict",
+    ("book_authors", "book_id"): "cascade",
+    ("book_issues", "book_id"): "restrict",
+    ("book_authors", "author_id"): "cascade",
+    ("book_issues", "student_id"): "restrict",
+    ("fine_payments", "issue_id"): "cascade",
+}
+# The references to staff accounts: (child table, child column, action).
+ADMIN_CHILDREN = [(child, column, DELETE_RULES[child, column]) for child, column, parent, _ in FOREIGN_KEYS if parent == "admins"]
 
 
 def propagate_admin_deletes(t: Tables, deleted: DataFrame | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:

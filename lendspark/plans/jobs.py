@@ -349,6 +349,11 @@ def propagate_key_updates(spark: SparkSession, root: str, out_root: str | None =
     return W.renumber_categories(_t(spark, root), out_root or work_dir(spark, "propagate_key_updates"))
 
 
+def purge_settled_loans(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Loans that came back over a year ago and owe nothing, removed with their instalments."""
+    return W.purge_settled_loans(_t(spark, root), out_root or work_dir(spark, "purge_settled_loans"))
+
+
 def validate_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The field rules each write request breaks."""
     return W.validate_requests(_t(spark, root), out_root or work_dir(spark, "validate_requests"))

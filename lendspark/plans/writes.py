@@ -13,6 +13,7 @@ from lendspark.functions.sequence import assign_ids
 from lendspark.operators import audit as A
 from lendspark.operators import borrowers as B
 from lendspark.operators import circulation as C
+from lendspark.operators import deletes as D
 from lendspark.operators import integrity as G
 from lendspark.operators import masterdata as M
 from lendspark.operators import requests as Q
@@ -159,6 +160,31 @@ def delete_inactive_admins(t: Tables, out_root: str) -> DataFrame:
                            {"admins": gone, "admin_sessions": sessions})
 
 
+def delete_rows(t: Tables, out_root: str, table: str, keys: DataFrame) -> DataFrame:
+    """Delete rows of any table by key and write what goes with them or loses its reference."""
+    r = D.delete_rows(t, table, keys)
+    return publish_changes(t, out_root, "deletes", r.outcomes, *_delete_changes(t, r))
+
+
+def _delete_changes(t: Tables, r: D.DeleteResult) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    changed, removed = dict(r.changed), dict(r.removed)
+    if links := removed.get("book_authors"):
+        # A book's author links are replaced together, so those that stay are written again.
+        removed["book_authors"] = links.select("book_id").distinct()
+        changed["book_authors"] = (t.book_authors.join(removed["book_authors"], "book_id", "left_semi")
+                                   .join(links, ["book_id", "author_id"], "left_anti").select(*t.book_authors.columns))
+    return changed, removed
+
+
+def purge_settled_loans(t: Tables, out_root: str) -> DataFrame:
+    """Remove long-settled loans and their instalments; returns each loan with the number of instalments removed."""
+    old = write_and_read(D.settled_loans(t), work_dir(t.spark, "settled-loans"))
+    r = D.delete_rows(t, "book_issues", old)
+    paid = t.payments.join(r.removed["fine_payments"], "payment_id", "left_semi").groupBy("issue_id").agg(F.count(F.lit(1)).alias("n"))
+    purged = old.join(paid, "issue_id", "left").select("issue_id", "return_date", F.coalesce("n", F.lit(0)).cast("long").alias("payments_removed"))
+    return publish_changes(t, out_root, "purged_loans", purged, *_delete_changes(t, r))
+
+
 def renumber_categories(t: Tables, out_root: str) -> DataFrame:
     """Write the categories under their new keys and the books that carry them."""
     changed, tables = G.renumber_categories(t)
