@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendspark.functions.text import ci, norm_enum
@@ -199,21 +199,19 @@ def propagate_admin_deletes(t: Tables, deleted: DataFrame | None = None) -> tupl
     return _union(summary), tables
 
 
-def renumber_categories(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Renumber categories 1, 2, ... by name (ignoring case, accents, trailing spaces), ties by old id.
+def renumber_lookup(t: Tables, table: str = "categories") -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Renumber the categories or publishers 1, 2, ... by name (ignoring case, accents, trailing spaces), ties by old id.
 
-    Returns (book_id, old_category_id, new_category_id) for books whose key changes, and the new
-    categories and books tables. The mapping is computed over the categories lookup table only (one row
-    per category, a slowly growing table) and joined to books.
+    Returns book_id with the old and new key (such as old_category_id, new_category_id) for books whose key changes,
+    and the new lookup and books tables. The mapping is computed over the lookup table only (one row per
+    name, a slowly growing table) and joined to books.
     """
-    from pyspark.sql import Window
-    w = Window.orderBy(ci(F.col("category_name")).asc_nulls_first(), F.col("category_id").asc())
-    mapping = t.categories.select(F.col("category_id").alias("old_category_id"),
-                                  F.row_number().over(w).cast("long").alias("new_category_id"))
-    books = t.books.join(mapping, F.col("category_id") == F.col("old_category_id"), "left")
-    changed = (books.filter(F.col("new_category_id").isNotNull() & (F.col("new_category_id") != F.col("category_id")))
-               .select("book_id", "old_category_id", "new_category_id"))
-    new_books = books.withColumn("category_id", F.coalesce("new_category_id", "category_id")).select(*t.books.columns)
-    new_cats = (t.categories.join(mapping, F.col("category_id") == F.col("old_category_id"), "inner")
-                .withColumn("category_id", F.col("new_category_id")).select(*t.categories.columns))
-    return changed, {"categories": new_cats, "books": new_books}
+    key = PRIMARY_KEYS[table][0]
+    old, new = f"old_{key}", f"new_{key}"
+    w = Window.orderBy(ci(F.col(key.replace("_id", "_name"))).asc_nulls_first(), F.col(key).asc())
+    mapping = t.table(table).select(F.col(key).alias(old), F.row_number().over(w).cast("long").alias(new))
+    books = t.books.join(mapping, F.col(key) == F.col(old), "left")
+    changed = books.filter(F.col(new).isNotNull() & (F.col(new) != F.col(key))).select("book_id", old, new)
+    new_books = books.withColumn(key, F.coalesce(new, key)).select(*t.books.columns)
+    lookup = t.table(table).join(mapping, F.col(key) == F.col(old)).withColumn(key, F.col(new)).select(*t.table(table).columns)
+    return changed, {table: lookup, "books": new_books}

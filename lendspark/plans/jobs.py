@@ -346,7 +346,7 @@ def propagate_deletes(spark: SparkSession, root: str, out_root: str | None = Non
 
 def propagate_key_updates(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Books whose category key changes when categories are renumbered by name."""
-    return W.renumber_categories(_t(spark, root), out_root or work_dir(spark, "propagate_key_updates"))
+    return W.renumber_lookup(_t(spark, root), out_root or work_dir(spark, "propagate_key_updates"))
 
 
 def purge_settled_loans(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from lendspark.operators import requests as Q
 from lendspark.operators import sessions as H
 from lendspark.plans.changes import last_log_id, publish_changes, rows_with
 from lendspark.session import work_dir, write_and_read
+from lendspark.sources.schemas import PRIMARY_KEYS
 from lendspark.sources.tables import Tables
 
 
@@ -185,12 +186,12 @@ def purge_settled_loans(t: Tables, out_root: str) -> DataFrame:
     return publish_changes(t, out_root, "purged_loans", purged, *_delete_changes(t, r))
 
 
-def renumber_categories(t: Tables, out_root: str) -> DataFrame:
-    """Write the categories under their new keys and the books that carry them."""
-    changed, tables = G.renumber_categories(t)
-    return publish_changes(t, out_root, "categories", changed,
-                           {"categories": tables["categories"], "books": tables["books"].join(changed.select("book_id"), "book_id", "left_semi")},
-                           {"categories": t.categories.select("category_id")})
+def renumber_lookup(t: Tables, out_root: str, table: str = "categories") -> DataFrame:
+    """Write the categories or publishers under their new keys and the books that carry them."""
+    changed, tables = G.renumber_lookup(t, table)
+    return publish_changes(t, out_root, table, changed,
+                           {table: tables[table], "books": tables["books"].join(changed.select("book_id"), "book_id", "left_semi")},
+                           {table: t.table(table).select(*PRIMARY_KEYS[table])})
 
 
 def validate_requests(t: Tables, out_root: str) -> DataFrame:

@@ -76,8 +76,18 @@ def test_deleted_borrowers_are_audited_once(library):
     assert [tuple(r) for r in rows] == [(3, "students", "DELETE", None, "name=Ann | roll=R00003")]
 
 
+def test_renumbered_publishers(spark):
+    """Made-up publishers: books carry the new keys, and one that names no known publisher keeps its own."""
+    t = tables(spark, publishers=[{"publisher_id": 5, "publisher_name": "zeta"}, {"publisher_id": 9, "publisher_name": "Alpha"}],
+               books=[book(1, publisher_id=5), book(2, publisher_id=9), book(3, publisher_id=7)])
+    changed, new = G.renumber_lookup(t, "publishers")
+    assert {tuple(r) for r in changed.collect()} == {(1, 5, 2), (2, 9, 1)}
+    assert {(r.publisher_id, r.publisher_name) for r in new["publishers"].collect()} == {(1, "Alpha"), (2, "zeta")}
+    assert {(r.book_id, r.publisher_id) for r in new["books"].collect()} == {(1, 2), (2, 1), (3, 7)}
+
+
 def test_renumbered_categories(library):
-    changed, new = G.renumber_categories(library)
+    changed, new = G.renumber_lookup(library)
     assert sorted(map(tuple, changed.collect())) == [(1, 1, 3), (2, 2, 1), (4, 1, 3)]
     assert {r.category_name: r.category_id for r in new["categories"].collect()} == {"Álpha": 1, "beta": 2, "Gamma": 3}
 

@@ -36,7 +36,7 @@ CASES = [
     (jobs.patch_students, "student_patches", lambda t: {"students": M.patch_students(t).students}),
     (jobs.retire_students, "retired_students", lambda t: M.retire_students(t).tables),
     (jobs.propagate_deletes, "admin_deletes", lambda t: G.propagate_admin_deletes(t)[1]),
-    (jobs.propagate_key_updates, "categories", lambda t: G.renumber_categories(t)[1]),
+    (jobs.propagate_key_updates, "categories", lambda t: G.renumber_lookup(t)[1]),
     (jobs.record_logins, "logins", lambda t: {"admins": H.record_logins(t)[1]}),
     (jobs.revoke_sessions, "revocations", lambda t: {"admin_sessions": H.revoke_sessions(t)[1]}),
 ]
