@@ -66,16 +66,19 @@ def trace_requests(t: Tables) -> DataFrame:
 
     ``session_id`` is NULL for a request made without a live session. A session is laid out over the hours it
     was live in, and a request looks only at its account's sessions of its own hour, so an account's whole
-    history is never paired with its requests.
+    history is never paired with its requests. Hours before the first and after the last request are left out, so a
+    session that never expires costs no more than the log is long.
     """
     def hour(wall: Column) -> Column:
         return F.datediff(wall, F.lit("1970-01-01").cast("date")) * 24 + F.hour(wall)
 
     requests = t.requests.select("seq", "admin_id", "route", "received_at")
     arrived = requests.select("seq", "admin_id", utc_wall(F.col("received_at")).alias("at")).withColumn("hour", hour(F.col("at")))
+    first, last = arrived.agg(F.coalesce(F.min("hour"), F.lit(0)), F.coalesce(F.max("hour"), F.lit(0))).first()
     start, end = utc_wall(F.col("created_at")), F.col("expires_at")
     live = (t.admin_sessions.select("session_id", "admin_id", start.alias("start"), end.alias("end"), (-F.unix_micros("created_at")).alias("age"))
-            .where("start <= end").withColumn("hour", F.explode(F.sequence(hour(F.col("start")), hour(F.col("end"))))))
+            .withColumn("from", F.greatest(hour(F.col("start")), F.lit(first))).withColumn("to", F.least(hour(F.col("end")), F.lit(last)))
+            .where("start <= end and `from` <= `to`").withColumn("hour", F.explode(F.sequence("from", "to"))))
     found = (arrived.join(live, ["admin_id", "hour"]).where("at between start and end")
              .groupBy("seq").agg(F.min(F.struct("age", "session_id")).alias("latest")))
     return requests.join(found, "seq", "left").select("seq", "admin_id", "route", "received_at", F.col("latest.session_id").alias("session_id"))

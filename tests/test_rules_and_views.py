@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 import pytest
 from hypothesis import given, settings
@@ -17,7 +19,7 @@ from lendspark.operators import reports as R
 from lendspark.operators import sessions as H
 from lendspark.operators import views as V
 
-from .builders import D, M, book, loan, student, tables
+from .builders import D, M, book, loan, request, student, tables
 
 
 def test_late_fine_edges(spark):
@@ -140,3 +142,12 @@ def test_bucketed_prefix_sums_equal_plain_cumulative_sums(spark, rows):
     assert list(mins.m) == list(pdf.groupby("k").v.cummin())
     ids = assign_ids(df, "seq", 100, "id", width=4).toPandas().sort_values("seq")
     assert list(ids.id) == list(range(101, 101 + len(rows)))
+
+
+def test_requests_under_sessions_that_never_expire(spark):
+    """Made-up sessions: the later login counts while it lives, then the one without a real end."""
+    at = lambda hour: dt.datetime(2026, 1, 2, hour)
+    t = tables(spark, api_requests=[request(1, "issue", received_at=at(9)), request(2, "issue", received_at=at(11)), request(3, "issue", received_at=at(14))],
+               admin_sessions=[{"session_id": "a", "admin_id": 1, "created_at": at(10), "expires_at": dt.datetime(9999, 12, 31)},
+                               {"session_id": "b", "admin_id": 1, "created_at": at(11), "expires_at": at(12)}])
+    assert {r.seq: r.session_id for r in H.trace_requests(t).collect()} == {1: None, 2: "b", 3: "a"}
