@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendspark.functions.rules import as_date
-from lendspark.operators.circulation import DESK_AS_OF, loan_balances
+from lendspark.operators.circulation import DESK_AS_OF
 from lendspark.operators.integrity import DELETE_RULES, FOREIGN_KEYS
-from lendspark.session import work_dir, write_and_read
+from lendspark.session import joins_of, work_dir, write_and_read
 from lendspark.sources.schemas import PRIMARY_KEYS
 from lendspark.sources.tables import Tables
 
@@ -34,8 +34,11 @@ def delete_rows(t: Tables, table: str, keys: DataFrame) -> DeleteResult:
     lose the reference. Null and repeated keys are ignored.
     """
     key = PRIMARY_KEYS[table][0]
-    asked = keys.select(F.col(key).alias("root")).where("root is not null").distinct()
-    found = asked.join(t.table(table).select(F.col(key).alias("root")), "root", "left_semi")
+    folder = work_dir(t.spark, "deletes")
+    asked = write_and_read(keys.select(F.col(key).alias("root")).where("root is not null").distinct(), f"{folder}/asked")
+    joined = joins_of(asked)
+    asked = joined(asked)
+    found = joined(asked.join(t.table(table).select(F.col(key).alias("root")), "root", "left_semi"))
     going: dict[str, list[DataFrame]] = {}
     cleared: dict[str, list[DataFrame]] = {}
     blocked = [found.where("false")]
@@ -43,7 +46,7 @@ def delete_rows(t: Tables, table: str, keys: DataFrame) -> DeleteResult:
     def walk(parent: str, gone: DataFrame) -> None:
         going.setdefault(parent, []).append(gone)
         for child, column, _, parent_key in [k for k in FOREIGN_KEYS if k[2] == parent]:
-            named = gone.select("root", F.col(parent_key).alias("_parent"))
+            named = joined(gone.select("root", F.col(parent_key).alias("_parent")))
             rows = t.table(child).join(named, F.col(column) == F.col("_parent")).select("root", *PRIMARY_KEYS[child]).distinct()
             rule = DELETE_RULES[child, column]
             if rule == "cascade":
@@ -54,11 +57,11 @@ def delete_rows(t: Tables, table: str, keys: DataFrame) -> DeleteResult:
                 cleared.setdefault(child, []).append(rows.withColumn("_column", F.lit(column)))
 
     walk(table, found.select("root", F.col("root").alias(key)))
-    in_use = reduce(DataFrame.unionByName, blocked).distinct().withColumn("_used", F.lit(True))
+    in_use = joined(reduce(DataFrame.unionByName, blocked).distinct().withColumn("_used", F.lit(True)))
     outcome = F.when(F.col("_found").isNull(), "NOT_FOUND").when(F.col("_used"), "IN_USE").otherwise("DELETED")
     outcomes = asked.join(found.withColumn("_found", F.lit(True)), "root", "left").join(in_use, "root", "left").select("root", outcome.alias("outcome"))
-    outcomes = write_and_read(outcomes, work_dir(t.spark, "deletes"))
-    done = outcomes.where("outcome = 'DELETED'").select("root")
+    outcomes = write_and_read(outcomes, f"{folder}/outcomes")
+    done = joined(outcomes.where("outcome = 'DELETED'").select("root"))
 
     def of_deleted(parts: list[DataFrame]) -> DataFrame:
         return reduce(DataFrame.unionByName, parts).join(done, "root", "left_semi").drop("root").distinct()
@@ -68,9 +71,9 @@ def delete_rows(t: Tables, table: str, keys: DataFrame) -> DeleteResult:
     for name, parts in cleared.items():
         lost = of_deleted(parts).groupBy(*PRIMARY_KEYS[name]).agg(F.collect_set("_column").alias("_lost"))
         if name in removed:
-            lost = lost.join(removed[name], PRIMARY_KEYS[name], "left_anti")
+            lost = lost.join(joined(removed[name]), PRIMARY_KEYS[name], "left_anti")
         columns = {c for child, c, _, _ in FOREIGN_KEYS if child == name}
-        changed[name] = t.table(name).join(lost, PRIMARY_KEYS[name]).select(
+        changed[name] = t.table(name).join(joined(lost), PRIMARY_KEYS[name]).select(
             *[F.when(~F.array_contains("_lost", c), F.col(c)).alias(c) if c in columns else F.col(c) for c in t.table(name).columns])
     return DeleteResult(outcomes.withColumnRenamed("root", key), removed, changed)
 
@@ -78,5 +81,7 @@ def delete_rows(t: Tables, table: str, keys: DataFrame) -> DeleteResult:
 def settled_loans(t: Tables, as_of=DESK_AS_OF, years: int = KEPT_YEARS) -> DataFrame:
     """(issue_id, return_date) of loans that came back more than ``years`` years before ``as_of`` and owe nothing."""
     last = F.add_months(F.lit(as_date(as_of)), -12 * years)
-    old = t.loans(F.col("status") == "returned", F.col("return_date") < last).select("issue_id", "return_date")
-    return old.join(loan_balances(t, old).where("balance0 <= 0").select("issue_id"), "issue_id", "left_semi")
+    old = t.loans(F.col("status") == "returned", F.col("return_date") < last, F.col("issue_id").isNotNull())
+    paid = t.payments.groupBy("issue_id").agg(F.sum("amount_paid").alias("_paid")).hint("merge")
+    return (old.join(paid, "issue_id", "left").where(F.col("fine_amount") - F.coalesce("_paid", F.lit(0)) <= 0)
+            .select("issue_id", "return_date"))

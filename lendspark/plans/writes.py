@@ -19,7 +19,7 @@ from lendspark.operators import masterdata as M
 from lendspark.operators import requests as Q
 from lendspark.operators import sessions as H
 from lendspark.plans.changes import last_log_id, publish_changes, rows_with
-from lendspark.session import work_dir, write_and_read
+from lendspark.session import joins_of, work_dir, write_and_read
 from lendspark.sources.schemas import PRIMARY_KEYS
 from lendspark.sources.tables import Tables
 
@@ -180,9 +180,10 @@ def _delete_changes(t: Tables, r: D.DeleteResult) -> tuple[dict[str, DataFrame],
 def purge_settled_loans(t: Tables, out_root: str) -> DataFrame:
     """Remove long-settled loans and their instalments; returns each loan with the number of instalments removed."""
     old = write_and_read(D.settled_loans(t), work_dir(t.spark, "settled-loans"))
+    joined = joins_of(old)
     r = D.delete_rows(t, "book_issues", old)
-    paid = t.payments.join(r.removed["fine_payments"], "payment_id", "left_semi").groupBy("issue_id").agg(F.count(F.lit(1)).alias("n"))
-    purged = old.join(paid, "issue_id", "left").select("issue_id", "return_date", F.coalesce("n", F.lit(0)).cast("long").alias("payments_removed"))
+    paid = t.payments.join(joined(r.removed["fine_payments"]), "payment_id", "left_semi").groupBy("issue_id").agg(F.count(F.lit(1)).alias("n"))
+    purged = old.join(joined(paid), "issue_id", "left").select("issue_id", "return_date", F.coalesce("n", F.lit(0)).cast("long").alias("payments_removed"))
     return publish_changes(t, out_root, "purged_loans", purged, *_delete_changes(t, r))
 
 

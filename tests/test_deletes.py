@@ -1,10 +1,13 @@
 import pytest
+from pyspark.sql import functions as F
 
+from lendspark.operators.deletes import delete_rows
 from lendspark.plans import writes as W
 from lendspark.plans.changes import apply_changes
 from lendspark.plans.publish import current_version
 from lendspark.session import work_dir
 from lendspark.sources.schemas import PRIMARY_KEYS
+from lendspark.sources.tables import conform
 
 from .builders import D, M, book, loan, student, tables
 
@@ -56,3 +59,12 @@ def test_only_old_settled_loans_are_purged(spark, library):
     assert [tuple(r) for r in W.purge_settled_loans(library, out).collect()] == [(1, D(2024, 3, 1), 2)]
     after = apply_changes(library, current_version(spark, out, "purged_loans"))
     assert _keys(after, "book_issues") == {2, 3, 4} and _keys(after, "fine_payments") == {3}
+
+
+def test_many_deletes_are_not_broadcast(spark):
+    loans = spark.range(1, 120_001).select(F.col("id").alias("issue_id"), F.lit("returned").alias("status"))
+    t = tables(spark).replace(book_issues=conform(loans, "book_issues"))
+    result = delete_rows(t, "book_issues", loans)
+    for df in (result.outcomes, result.removed["book_issues"], result.removed["fine_payments"]):
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    assert result.removed["book_issues"].count() == 120_000
