@@ -17,6 +17,8 @@ from lendspark.functions.text import norm_enum
 from lendspark.sources.schemas import ENUM_COLUMNS, TABLE_NAMES, TABLES, struct_of
 
 SELF_DESCRIBING = ("parquet", "orc")
+# Rows of a table that one task may de-duplicate; each takes a few hundred bytes of its memory.
+TASK_ROWS = 1 << 19
 
 
 def export_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -68,7 +70,17 @@ def normalise_enums(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def dedupe_ledger(book_issues: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """Partition by ``key`` for work that holds a partition's rows in memory.
+
+    Spark sizes partitions by their compressed bytes and the number of cores, so tasks would grow with the table.
+    With more ``rows`` than that suits, the number of partitions follows from them instead.
+    """
+    parts = -(-(rows or 0) // TASK_ROWS)
+    return df.repartition(parts, key) if parts > df.sparkSession.sparkContext.defaultParallelism else df.repartition(key)
+
+
+def dedupe_ledger(book_issues: DataFrame, rows: int | None = None) -> DataFrame:
     """One row per loan with the status trimmed and lower-cased.
 
     Rows repeating an issue_id are identical copies in the export, so any one is kept. The normalised
@@ -76,10 +88,9 @@ def dedupe_ledger(book_issues: DataFrame) -> DataFrame:
     aggregation buffer fixed-width, so the de-duplication is a hash aggregate rather than a sort. Rows
     are hash-partitioned by issue_id alone (copies are rare, so combining before the shuffle would save
     little), which lets later joins on issue_id reuse the partitioning; unused columns are pruned
-    before the shuffle.
+    before the shuffle. ``rows``, about how many there are, bounds the rows of a task (see ``spread``).
     """
-    return (book_issues.withColumn("status", norm_enum(F.col("status")))
-            .repartition("issue_id").dropDuplicates(["issue_id", "status"]))
+    return spread(book_issues.withColumn("status", norm_enum(F.col("status"))), "issue_id", rows).dropDuplicates(["issue_id", "status"])
 
 
 class Tables:
@@ -95,6 +106,7 @@ class Tables:
         self._frames = dict(frames or {})
         self._spark, self._root, self._fmt, self._now = spark, root, fmt, now
         self._derived: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", now: dt.datetime | None = None) -> "Tables":
@@ -126,7 +138,20 @@ class Tables:
         """A new bundle with some tables replaced (the others are shared)."""
         merged = {n: f for n, f in self._frames.items()}
         merged.update(frames)
-        return Tables(merged, spark=self._spark, root=self._root, fmt=self._fmt, now=self._now)
+        new = Tables(merged, spark=self._spark, root=self._root, fmt=self._fmt, now=self._now)
+        new._rows = self._rows
+        return new
+
+    def export_rows(self, name: str) -> int | None:
+        """Rows in the export of a table, which Parquet and ORC files state; None if that isn't known without a scan.
+
+        Tables put in place of an export are about as long.
+        """
+        if self._root is None or self._fmt not in SELF_DESCRIBING:
+            return None
+        if name not in self._rows:
+            self._rows[name] = read_export(self._spark, self._root, name, self._fmt, self._now).count()
+        return self._rows[name]
 
     def names(self) -> tuple[str, ...]:
         return TABLE_NAMES
@@ -135,7 +160,7 @@ class Tables:
     def ledger(self) -> DataFrame:
         """One row per loan, status normalised."""
         if "ledger" not in self._derived:
-            self._derived["ledger"] = dedupe_ledger(self.book_issues)
+            self._derived["ledger"] = dedupe_ledger(self.book_issues, self.export_rows("book_issues"))
         return self._derived["ledger"]
 
     def loans(self, *conds) -> DataFrame:
@@ -147,7 +172,7 @@ class Tables:
         df = self.book_issues.withColumn("status", norm_enum(F.col("status")))
         for c in conds:
             df = df.filter(c)
-        return df.repartition("issue_id").dropDuplicates(["issue_id", "status"])
+        return spread(df, "issue_id", self.export_rows("book_issues")).dropDuplicates(["issue_id", "status"])
 
     @property
     def payments(self) -> DataFrame:
