@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lendspark.operators import masterdata as M
 from lendspark.sources import tables as T
+from lendspark.sources.schemas import TABLE_NAMES
+
+from .builders import frame, request
 
 
 @pytest.mark.parametrize("view, key", [("ledger", "issue_id")])
@@ -14,3 +18,14 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, sf001, monkeypatch, vi
     rows = getattr(T.Tables.load(spark, sf001), view)
     per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 1000 and sum(per_task) == rows.select(key).distinct().count()
+
+
+def test_long_tables_of_borrowers_are_not_broadcast(spark, tmp_path):
+    for name in TABLE_NAMES:
+        frame(spark, name, [request(1, "student_delete", student_id=7)] if name == "api_requests" else []).write.parquet(f"{tmp_path}/{name}.parquet", mode="ignore")
+    long = spark.range(120_000).withColumnRenamed("id", "student_id")
+    T.conform(long, "students").write.parquet(f"{tmp_path}/students.parquet", mode="append")
+    result = M.retire_students(T.Tables.load(spark, str(tmp_path)))
+    joins = [x for x in result.outcomes._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x]
+    assert any("SortMergeJoin [student_id" in x for x in joins), joins
+    assert [tuple(r) for r in result.outcomes.collect()] == [(1, 7, "DELETED")]
