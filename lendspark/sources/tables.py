@@ -78,7 +78,11 @@ def spread(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     With more ``rows`` than that suits, the number of partitions follows from them instead.
     """
     parts = -(-(rows or 0) // TASK_ROWS)
-    return df.repartition(parts, key) if parts > df.sparkSession.sparkContext.defaultParallelism else df.repartition(key)
+    spark = df.sparkSession
+    if parts <= spark.sparkContext.defaultParallelism:
+        return df.repartition(key)
+    # With fewer partitions than shuffles have, a later join would shuffle the rows again.
+    return df.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions") or 0)), key)
 
 
 def dedupe_ledger(book_issues: DataFrame, rows: int | None = None) -> DataFrame:
@@ -187,7 +191,7 @@ class Tables:
     def payments(self) -> DataFrame:
         """One row per payment_id (repeated payment rows are identical copies)."""
         if "payments" not in self._derived:
-            self._derived["payments"] = self.fine_payments.dropDuplicates(["payment_id"])
+            self._derived["payments"] = spread(self.fine_payments, "payment_id", self.export_rows("fine_payments")).dropDuplicates(["payment_id"])
         return self._derived["payments"]
 
     @property

@@ -12,7 +12,7 @@ from lendspark.sources.schemas import TABLE_NAMES
 from .builders import frame, request
 
 
-@pytest.mark.parametrize("view, key", [("ledger", "issue_id")])
+@pytest.mark.parametrize("view, key", [("ledger", "issue_id"), ("payments", "payment_id")])
 def test_rows_of_a_task_do_not_grow_with_the_table(spark, sf001, monkeypatch, view, key):
     monkeypatch.setattr(T, "TASK_ROWS", 500)
     rows = getattr(T.Tables.load(spark, sf001), view)
