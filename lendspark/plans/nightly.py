@@ -28,7 +28,7 @@ def dashboard_refresh(t: Tables, out_root: str, as_of=V.DEFAULT_AS_OF, trend_day
     files). The new outputs replace the previous ones only when all four are written (one commit record).
     """
     spark = t.spark
-    frozen = Tables({n: t.table(n) for n in ("books", "book_issues", "students", "categories")}, spark=spark)
+    frozen = t.replace(**{n: t.table(n) for n in ("books", "book_issues", "students", "categories")})
     outputs = {
         "headline": V.dashboard_stats(frozen, as_of),
         "issues_trend": R.issues_trend(frozen, as_of, trend_days),
@@ -49,7 +49,7 @@ def nightly_overdue_sweep(spark: SparkSession, t: Tables, out_root: str, as_of=C
     day = as_date(as_of)
     prev = current_version(spark, out_root, LEDGER)
     base = spark.read.parquet(f"{prev}/book_issues") if prev else t.book_issues
-    ledger = cut_lineage(dedupe_ledger(base))
+    ledger = cut_lineage(dedupe_ledger(base, t.export_rows("book_issues")))
     due = (F.col("status") == "issued") & F.col("return_date").isNull() & (F.col("due_date") < F.lit(day))
     changed = ledger.filter(due).select("issue_id", "student_id", "book_id", "due_date",
                                         F.datediff(F.lit(day), F.col("due_date")).alias("days_overdue"))
