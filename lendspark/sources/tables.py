@@ -71,6 +71,15 @@ def normalise_enums(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def unsorted_partitions(spark: SparkSession) -> int:
+    """The most partitions into which Spark writes rows straight from a scan.
+
+    For more of them a task first gathers and sorts what it read. A few bytes of a ledger's files hold a row, so this
+    would be over ten million rows for one piece of a file.
+    """
+    return int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def spread(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """Partition by ``key`` for work that holds a partition's rows in memory.
 
@@ -79,10 +88,12 @@ def spread(df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
     """
     parts = -(-(rows or 0) // TASK_ROWS)
     spark = df.sparkSession
-    if parts <= spark.sparkContext.defaultParallelism:
+    shuffles = int(spark.conf.get("spark.sql.shuffle.partitions") or 0)
+    most = unsorted_partitions(spark)
+    if parts <= spark.sparkContext.defaultParallelism and (shuffles <= most or parts <= 1):
         return df.repartition(key)
-    # With fewer partitions than shuffles have, a later join would shuffle the rows again.
-    return df.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions") or 0)), key)
+    # With fewer partitions than shuffles have, a later join shuffles the rows again, from tasks that are small by then.
+    return df.repartition(min(max(parts, shuffles), most), key)
 
 
 def dedupe_ledger(book_issues: DataFrame, rows: int | None = None) -> DataFrame:

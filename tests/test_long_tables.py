@@ -20,6 +20,14 @@ def test_rows_of_a_task_do_not_grow_with_the_table(spark, sf001, monkeypatch, vi
     assert max(per_task) < 1000 and sum(per_task) == rows.select(key).distinct().count()
 
 
+@pytest.mark.parametrize("view, key", [("ledger", "issue_id"), ("payments", "payment_id")])
+def test_tasks_deal_out_a_long_table_without_gathering_what_they_read(spark, sf001, monkeypatch, view, key):
+    monkeypatch.setattr(T, "TASK_ROWS", 20)
+    rows = getattr(T.Tables.load(spark, sf001), view)
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) <= T.unsorted_partitions(spark) and sum(per_task) == rows.select(key).distinct().count()
+
+
 def test_long_tables_of_borrowers_are_not_broadcast(spark, tmp_path):
     for name in TABLE_NAMES:
         frame(spark, name, [request(1, "student_delete", student_id=7)] if name == "api_requests" else []).write.parquet(f"{tmp_path}/{name}.parquet", mode="ignore")
