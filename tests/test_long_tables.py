@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lendspark import session
 from lendspark.operators import masterdata as M
 from lendspark.sources import tables as T
 from lendspark.sources.schemas import TABLE_NAMES
@@ -37,3 +38,15 @@ def test_long_tables_of_borrowers_are_not_broadcast(spark, tmp_path):
     joins = [x for x in result.outcomes._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x]
     assert any("SortMergeJoin [student_id" in x for x in joins), joins
     assert [tuple(r) for r in result.outcomes.collect()] == [(1, 7, "DELETED")]
+
+
+def test_long_batches_of_borrower_updates_are_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 1)
+    updates = [request(n, "student_update", student_id=n, set_fields=["status"], student={"status": "blocked"}) for n in (1, 2, 3)]
+    for name in TABLE_NAMES:
+        frame(spark, name, updates if name == "api_requests" else []).write.parquet(f"{tmp_path}/{name}.parquet", mode="ignore")
+    known = T.conform(spark.range(1, 4).select(F.col("id").alias("student_id"), F.lit("active").alias("status")), "students")
+    known.write.parquet(f"{tmp_path}/students.parquet", mode="append")
+    changes = M.student_status_changes(T.Tables.load(spark, str(tmp_path)))
+    assert "BroadcastHashJoin [seq" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in changes.collect()) == [(n, n, "active", "blocked") for n in (1, 2, 3)]
