@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lendspark.functions.text import ci, norm_enum
 from lendspark.operators.integrity import FOREIGN_KEYS, UNIQUE_KEYS, record_key, row_rules
 from lendspark.plans.publish import commit, new_version_path
-from lendspark.session import write_and_read
+from lendspark.session import joins_of, write_and_read
 from lendspark.sources.schemas import PRIMARY_KEYS
 from lendspark.sources.tables import Tables
 
@@ -88,12 +88,13 @@ def quarantine_load(t: Tables, out_root: str) -> DataFrame:
                 rows = rows.join(known, column, "left")
                 found = found & (F.col(column).isNull() | F.col(f"_known_{column}").isNotNull())
         place = F.struct(*PRIMARY_KEYS[table], F.xxhash64(*columns).alias("hash"))
-        rows = rows.select(*columns, valid.alias("_valid"), found.alias("_found"), place.alias("id"))
+        # Written once, so that the search for clashes doesn't join and shuffle whole rows again.
+        rows = write_and_read(rows.select(*columns, valid.alias("_valid"), found.alias("_found"), place.alias("id")), f"{version}/_checked/{table}")
         candidates = rows.where("_valid").select("id", F.col("_found").alias("_sound"), _unique_values(table).alias("values"))
-        clashes = _key_clashes(candidates, f"{version}/_keys/{table}").withColumn("_clash", F.lit(True))
-        rows = rows.join(clashes, "id", "left")
+        clashes = write_and_read(_key_clashes(candidates, f"{version}/_keys/{table}"), f"{version}/_clashes/{table}")
+        rows = rows.join(joins_of(clashes)(clashes.withColumn("_clash", F.lit(True))), "id", "left")
         reason = F.when(~F.col("_valid"), "INVALID_ROW").when(F.col("_clash"), "DUPLICATE_KEY").when(~F.col("_found"), "BAD_REFERENCE")
-        judged = write_and_read(rows.select(*columns, reason.alias("reason")), f"{version}/_judged/{table}")
+        judged = rows.select(*columns, reason.alias("reason"))
         admitted[table] = write_and_read(judged.where("reason is null").drop("reason"), f"{version}/{table}")
         refused = write_and_read(judged.where("reason is not null"), f"{version}/{REFUSED}/{table}")
         outputs += [table, f"{REFUSED}/{table}"]

@@ -7,6 +7,7 @@ import unicodedata
 import pytest
 
 from lendspark.operators.integrity import FOREIGN_KEYS, UNIQUE_KEYS, check_foreign_keys, check_row_rules, check_unique
+from lendspark.plans import admission
 from lendspark.plans.admission import ORDER, quarantine_load
 from lendspark.plans.publish import current_version
 from lendspark.session import work_dir
@@ -102,3 +103,13 @@ def test_different_rows_under_one_primary_key(spark):
         admitted, refused = (spark.read.parquet(f"{version}/{part}{name}") for part in ("", "refused/"))
         assert admitted.count() + refused.count() == given
     assert check_unique(t.replace(**{n: spark.read.parquet(f"{version}/{n}") for n in ORDER})).isEmpty()
+
+
+def test_the_search_for_clashes_reads_written_rows(spark, tmp_path, monkeypatch):
+    # Else each of its steps would shuffle whole rows again.
+    plans = []
+    monkeypatch.setattr(admission, "_key_clashes", lambda rows, *args, find=admission._key_clashes: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or find(rows, *args))
+    t = tables(spark, books=[book(1), book(1, 3)], students=[student(1)], book_issues=[loan(1, 1, 1)])
+    assert [r.reason for r in quarantine_load(t, str(tmp_path)).where("table_name = 'books'").collect()]
+    assert len(plans) == len(ORDER) and not any("Exchange" in p for p in plans)
